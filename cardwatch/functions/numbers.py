@@ -1,0 +1,42 @@
+"""Exact decimal rounding of binary floating-point values.
+
+Spark's ``round``/``bround`` on a DOUBLE round its shortest decimal text, so
+2.675 (stored as 2.67499999...) would become 2.68.  Money published to the
+topic must be the *exact* binary value rounded half-to-even, as
+``round(x, 2)`` does in Python.  The exact value of a double is
+``M * 2**-k``; scaling the integer ``M`` by ``10**places`` and splitting at
+bit ``k`` gives the quotient and remainder exactly, all in 64-bit integer
+arithmetic inside the JVM.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+
+def round_half_even_exact(x: Column, places: int = 2) -> Column:
+    """Round a DOUBLE's exact binary value to ``places`` decimals, ties to even."""
+    if not 0 <= places <= 2:
+        raise ValueError("64-bit exact rounding supports up to 2 decimal places")
+    scale = 10 ** places
+    mag = F.abs(x)
+    bits = F.call_function("java_method", F.lit("java.lang.Double"), F.lit("doubleToLongBits"),
+                           mag).cast("bigint")
+    exponent = F.shiftright(bits, 52).bitwiseAND(F.lit(0x7FF))
+    fraction = bits.bitwiseAND(F.lit((1 << 52) - 1))
+    mantissa = F.when(exponent == 0, fraction).otherwise(fraction.bitwiseOR(F.lit(1 << 52)))
+    k = F.when(exponent == 0, F.lit(1074)).otherwise(F.lit(1075) - exponent)
+    scaled = mantissa * F.lit(scale)                      # < 2**60, exact in a long
+    k_safe = F.least(F.greatest(k, F.lit(1)), F.lit(62))
+    quotient = F.call_function("shiftright", scaled, k_safe)
+    remainder = scaled - F.call_function("shiftleft", quotient, k_safe)
+    half = F.call_function("shiftleft", F.lit(1).cast("bigint"), k_safe - 1)
+    up = (remainder > half) | ((remainder == half) & (quotient % 2 == 1))
+    rounded = (quotient + F.when(up, 1).otherwise(0)) / F.lit(float(scale))
+    magnitude = (F.when(k <= 0, mag)                       # already an integer
+                 .when(k >= 63, F.lit(0.0))                # below 2**-3: rounds to zero
+                 .otherwise(rounded))
+    return F.when(x.isNull(), F.lit(None).cast("double")).when(
+        F.isnan(x) | (mag == float("inf")), x).otherwise(
+        F.when(x < 0, -magnitude).otherwise(magnitude))
