@@ -1,0 +1,48 @@
+"""Which rows a watermarked stream-stream match drops as late.
+
+A streaming match of transactions and watchlist entries keeps a watermark on
+each side (the largest event time seen so far minus the delay) and drops
+input rows at or behind the global watermark -- the minimum of the two, so
+the slower side holds it back.  Watermarks advance only between
+micro-batches.  Given arrival times, this operator replays that rule in
+batch: arrivals are cut into micro-batches of ``trigger_seconds``, each
+batch's watermark comes from the rows of all earlier batches, and a row is
+late when its event time is at or behind its batch's watermark.
+
+The per-batch table has one row per micro-batch (bounded by the time span,
+not by the data volume), so its running maximum is cheap and it joins back
+to the rows without reshuffling them.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+
+LATE_ROW_COLUMNS = ["source", "record_id", "event_time", "arrival_time", "micro_batch", "watermark"]
+
+
+def late_rows(txns_with_record: DataFrame, watchlist: DataFrame, delay_seconds: int = 600,
+              trigger_seconds: int = 60) -> DataFrame:
+    """Transactions and watchlist entries behind the global watermark when they arrived."""
+    t = txns_with_record.select(F.lit("transaction").alias("source"),
+                                F.col("transaction_id").alias("record_id"),
+                                F.col("transaction_timestamp").alias("event_time"),
+                                F.col("broker_timestamp").alias("arrival_time"))
+    w = watchlist.select(F.lit("watchlist").alias("source"), F.col("watchlist_id").alias("record_id"),
+                         F.col("effective_from").alias("event_time"),
+                         F.col("source_file_modified_time").alias("arrival_time"))
+    trigger_us = trigger_seconds * 1_000_000
+    rows = t.unionByName(w).withColumn(
+        "micro_batch", F.floor(F.unix_micros("arrival_time") / F.lit(trigger_us)).cast("bigint"))
+    per_batch = rows.groupBy("micro_batch").agg(
+        F.max(F.when(F.col("source") == "transaction", F.col("event_time"))).alias("t_max"),
+        F.max(F.when(F.col("source") == "watchlist", F.col("event_time"))).alias("w_max"))
+    before = Window.orderBy("micro_batch").rowsBetween(Window.unboundedPreceding, -1)
+    delay = F.make_dt_interval(F.lit(0), F.lit(0), F.lit(0), F.lit(delay_seconds))
+    marks = per_batch.select(
+        "micro_batch",
+        F.least(F.max("t_max").over(before) - delay, F.max("w_max").over(before) - delay).alias("watermark"))
+    # Before both sides have produced an event time the global watermark is unset: nothing is late.
+    flagged = rows.join(marks, "micro_batch", "left")
+    return flagged.where(F.col("event_time") <= F.col("watermark")).select(*LATE_ROW_COLUMNS)

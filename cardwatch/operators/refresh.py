@@ -1,0 +1,36 @@
+"""Incremental refresh of the daily summary.
+
+New transactions or alerts touch the days they fall on.  Only touched days
+are recomputed -- over all stored rows of those days, old and new -- and
+only their partitions are rewritten; untouched days keep their stored rows.
+The set of touched days is small (one row per day), so restricting the full
+tables to it is a cheap semi-join that Spark can broadcast.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from cardwatch.functions.temporal import event_date
+from cardwatch.operators.reports import daily_summary
+
+
+def touched_days(*new_frames: DataFrame) -> DataFrame:
+    days = [f.select(event_date(F.col("transaction_timestamp")).alias("transaction_date")) for f in new_frames]
+    out = days[0]
+    for d in days[1:]:
+        out = out.unionByName(d)
+    return out.where(F.col("transaction_date").isNotNull()).distinct()
+
+
+def _on_days(df: DataFrame, days: DataFrame) -> DataFrame:
+    with_day = df.withColumn("_day", event_date(F.col("transaction_timestamp")))
+    return with_day.join(days.withColumnRenamed("transaction_date", "_day"), "_day", "left_semi").drop("_day")
+
+
+def recompute_touched_days(all_txns: DataFrame, all_hv: DataFrame, all_wl: DataFrame,
+                           new_txns: DataFrame, new_hv: DataFrame, new_wl: DataFrame) -> DataFrame:
+    """Daily summary rows for the days touched by the new rows, computed over all rows of those days."""
+    days = touched_days(new_txns, new_hv, new_wl)
+    return daily_summary(_on_days(all_txns, days), _on_days(all_hv, days), _on_days(all_wl, days))
