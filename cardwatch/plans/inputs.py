@@ -8,24 +8,53 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardwatch.operators import cleaning
-from cardwatch.session import pin_utc
+from cardwatch.session import new_run_dir, pin_utc
 from cardwatch.sources import tables
 from cardwatch.sources.messages import land_messages
 from cardwatch.sources.watchlist_files import land_watchlist_files
 
 
+def spread_for_parsing(df: DataFrame) -> DataFrame:
+    """Spread records over all cores when the scan yields fewer splits than there are cores.
+
+    Parsing JSON payloads is CPU-bound.  A large input already arrives in
+    many more splits than cores and is left alone (no shuffle); a table
+    stored in a few large row groups would otherwise be parsed by a few
+    tasks while the other cores idle.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= cores:
+        return df
+    return df.repartition(cores)
+
+
 class Layers:
     """Raw, landed and cleaned DataFrames over one table folder.
 
     ``clock`` stamps ingestion, processing and alert times; it defaults to
     the query's current time.
+
+    With ``materialize`` the cleaned transactions are written once as Parquet
+    under the shared checkpoint folder and read back.  Jobs that use them in
+    several branches (reports, scoring) then parse the topic records once
+    instead of once per branch, the lineage is cut, and later stages read
+    only the columns they need.
     """
 
-    def __init__(self, spark: SparkSession, root: str, clock: Column | None = None):
+    def __init__(self, spark: SparkSession, root: str, clock: Column | None = None,
+                 materialize: bool = False):
         pin_utc(spark)
         self.spark = spark
         self.root = root
         self.clock = clock if clock is not None else F.current_timestamp()
+        self.materialize = materialize
+
+    def _stored(self, name: str, df: DataFrame) -> DataFrame:
+        if not self.materialize:
+            return df
+        path = f"{new_run_dir(self.spark, 'layers')}/{name}"
+        df.write.parquet(path)
+        return self.spark.read.parquet(path)
 
     # raw inputs
     @cached_property
@@ -51,7 +80,7 @@ class Layers:
     # landed (raw layer)
     @cached_property
     def raw_transactions(self) -> DataFrame:
-        return land_messages(self.card_messages, self.clock)
+        return land_messages(spread_for_parsing(self.card_messages), self.clock)
 
     @cached_property
     def raw_watchlist(self) -> DataFrame:
@@ -60,12 +89,15 @@ class Layers:
     # cleaned layer
     @cached_property
     def transactions(self) -> DataFrame:
+        if self.materialize:
+            return self.transactions_with_record.drop("partition", "offset", "broker_timestamp")
         return cleaning.clean_transactions(self.raw_transactions)
 
     @cached_property
     def transactions_with_record(self) -> DataFrame:
         """Cleaned transactions with partition, offset and broker_timestamp of their record."""
-        return cleaning.clean_transactions(self.raw_transactions, keep_record=True)
+        return self._stored("transactions",
+                            cleaning.clean_transactions(self.raw_transactions, keep_record=True))
 
     @cached_property
     def customers(self) -> DataFrame:

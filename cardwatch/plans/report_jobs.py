@@ -25,7 +25,7 @@ def _alerts(layers: Layers) -> tuple[DataFrame, DataFrame]:
 
 def customer_risk_profile(spark: SparkSession, root: str, as_of: dt.date | str | None = None) -> DataFrame:
     """One profile per customer row with activity, alert totals, account age and risk tier."""
-    layers = Layers(spark, root)
+    layers = Layers(spark, root, materialize=True)
     hv, wl = _alerts(layers)
     return reports.customer_risk_profile(layers.customers, layers.transactions, hv, wl, _as_of(as_of))
 
@@ -33,7 +33,7 @@ def customer_risk_profile(spark: SparkSession, root: str, as_of: dt.date | str |
 def customer_risk_profile_current(spark: SparkSession, root: str,
                                   as_of: dt.date | str | None = None) -> DataFrame:
     """One profile per customer, built on current customer records."""
-    layers = Layers(spark, root)
+    layers = Layers(spark, root, materialize=True)
     current = versions.customers_current(layers.customers)
     hv = alerts.high_value_alerts(layers.transactions, current, layers.clock)
     wl = alerts.watchlist_alerts(layers.transactions, layers.watchlist, current, layers.clock)
@@ -47,7 +47,7 @@ def risk_tier_counts(spark: SparkSession, root: str, as_of: dt.date | str | None
 
 def daily_transaction_summary(spark: SparkSession, root: str) -> DataFrame:
     """One row per UTC day: volumes, splits, status and channel counts, and alert totals."""
-    layers = Layers(spark, root)
+    layers = Layers(spark, root, materialize=True)
     hv, wl = _alerts(layers)
     return reports.daily_summary(layers.transactions, hv, wl)
 
@@ -66,7 +66,7 @@ def customer_activity(spark: SparkSession, root: str) -> DataFrame:
 
 def customer_alert_totals(spark: SparkSession, root: str) -> DataFrame:
     """Per-customer alert totals for customers with any alert."""
-    hv, wl = _alerts(Layers(spark, root))
+    hv, wl = _alerts(Layers(spark, root, materialize=True))
     return reports.customer_alert_totals(hv, wl)
 
 

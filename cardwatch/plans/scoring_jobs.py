@@ -14,6 +14,7 @@ SETTINGS = RuleSettings()
 
 
 def _flags(layers: Layers, settings: RuleSettings = SETTINGS) -> DataFrame:
+    """Rule outcomes; the history reads the transactions twice, so jobs pass materialized layers."""
     return scoring.with_rule_flags(layers.transactions, versions.customers_current(layers.customers),
                                    layers.merchants, settings)
 
@@ -57,12 +58,12 @@ def card_testing_hits(spark: SparkSession, root: str) -> DataFrame:
 
 def transaction_rule_flags(spark: SparkSession, root: str) -> DataFrame:
     """The eight rule outcomes for every transaction."""
-    return _flags(Layers(spark, root)).select(*scoring.FLAG_COLUMNS)
+    return _flags(Layers(spark, root, materialize=True)).select(*scoring.FLAG_COLUMNS)
 
 
 def scored_flags(spark: SparkSession, root: str) -> DataFrame:
     """Payload, rule outcomes, score and first reason in one frame."""
-    flags = _flags(Layers(spark, root))
+    flags = _flags(Layers(spark, root, materialize=True))
     return flags.select("*", *scoring.score_columns(SETTINGS))
 
 
