@@ -133,9 +133,14 @@ def delivery_outcomes(outbox: DataFrame, send: Callable[[dict], None]) -> DataFr
                 except Exception as exc:  # a failed message is reported, not fatal
                     delivered.append(False)
                     errors.append(f"{type(exc).__name__}: {exc}")
-            yield pd.DataFrame({"message_id": pdf["message_id"], "kind": pdf["kind"],
-                                "recipient": pdf["recipient"], "batch_id": pdf["batch_id"],
-                                "delivered": delivered, "error": errors})
+            yield pd.DataFrame({
+                "message_id": pdf["message_id"].astype("object"),
+                "kind": pdf["kind"].astype("object"),
+                "recipient": pdf["recipient"].astype("object"),
+                "batch_id": pdf["batch_id"].astype("int64"),
+                "delivered": pd.Series(delivered, index=pdf.index, dtype="bool"),
+                "error": pd.Series(errors, index=pdf.index, dtype="object"),
+            })
 
     return outbox.select(*cols).mapInPandas(deliver, DELIVERY_SCHEMA)
 

@@ -1,4 +1,4 @@
--- Cleaned layers restated for DuckDB; the session time zone must be UTC.
+-- Cleaned layers restated for DuckDB; times without a zone are read as UTC.
 -- txn_parsed: every topic record parsed (nothing dropped); txn: records with id, customer and time.
 -- cust_conformed / cust: customer records before and after the drop rules.
 -- wl_landed / wl_conformed / wl: watchlist files landed, conformed, and with ids.
@@ -28,7 +28,9 @@ txn_parsed AS (
         CASE WHEN json_type(j, '$.transaction_timestamp') = 'VARCHAR'
               AND regexp_matches(j->>'$.transaction_timestamp',
                   '^\s*\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}:\d{2}(\.\d+)?(Z|[+-]\d{2}(:?\d{2})?)?\s*$')
-             THEN try_cast(trim(j->>'$.transaction_timestamp') AS TIMESTAMPTZ) END AS transaction_timestamp,
+             THEN try_cast(trim(j->>'$.transaction_timestamp')
+                  || CASE WHEN regexp_matches(trim(j->>'$.transaction_timestamp'), '(Z|[+-]\d{2}(:?\d{2})?)$') THEN '' ELSE '+00:00' END
+                  AS TIMESTAMPTZ) END AS transaction_timestamp,
         CASE WHEN json_type(j, '$.is_international') = 'BOOLEAN'
              THEN CAST(json_extract(j, '$.is_international') AS BOOLEAN) END AS is_international,
         CASE WHEN json_type(j, '$.status') = 'VARCHAR' THEN j->>'$.status' END AS status,
@@ -82,7 +84,9 @@ wl_conformed AS (
     SELECT trim(watchlist_id, ' ') AS watchlist_id, trim(entity_id, ' ') AS entity_id,
         trim(watch_type, ' ') AS watch_type,
         CASE WHEN regexp_matches(effective_from, '^\s*\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}:\d{2}(\.\d+)?(Z|[+-]\d{2}(:?\d{2})?)?\s*$')
-             THEN try_cast(trim(effective_from) AS TIMESTAMPTZ) END AS effective_from,
+             THEN try_cast(trim(effective_from)
+                  || CASE WHEN regexp_matches(trim(effective_from), '(Z|[+-]\d{2}(:?\d{2})?)$') THEN '' ELSE '+00:00' END
+                  AS TIMESTAMPTZ) END AS effective_from,
         upper(trim(action, ' ')) AS action, trim(status, ' ') AS status, trim(risk_level, ' ') AS risk_level,
         trim(reason_code, ' ') AS reason_code, trim(reason_description, ' ') AS reason_description,
         trim(reported_by, ' ') AS reported_by, trim(reported_source, ' ') AS reported_source,
