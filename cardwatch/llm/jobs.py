@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from . import bpe, language_id, piece_counts, toxicity
+from . import bpe, decontamination, language_id, piece_counts, pseudonyms, quality_model, toxicity
 from .samples import held_out
 
 
@@ -52,3 +52,28 @@ def predicted_languages(spark: SparkSession, folder: str) -> DataFrame:
     docs = table(spark, folder, "documents").select("doc_id", "text", "lang")
     found = language_id.identify_languages(docs.select("doc_id", "text"), language_id.fit(docs))
     return found.select("doc_id", held_out().alias("held_out"), "lang_pred", "score")
+
+
+def benchmark_overlap(spark: SparkSession, folder: str) -> DataFrame:
+    """Words of every document that lie in passages of benchmark items, and whether that makes it contaminated."""
+    docs = table(spark, folder, "documents").select("doc_id", "text")
+    found = decontamination.mark_benchmark_words(docs, table(spark, folder, "benchmark"))
+    return found.select("doc_id", "n_words", decontamination.n_hit().alias("n_hit"),
+                        F.size("items").cast("long").alias("n_items"),
+                        F.sha2(F.array_join("items", ",").cast("binary"), 256).alias("items_sha256"),
+                        decontamination.is_contaminated().alias("contaminated"))
+
+
+def quality_grades(spark: SparkSession, folder: str) -> DataFrame:
+    """Expected quality grade of every document: 0 poor, 1 sound but toxic, 2 sound; kept from grade 1 on."""
+    docs, labels = (table(spark, folder, name) for name in ("documents", "labels"))
+    grade = F.col("quality") * (2 - F.coalesce("toxic", F.lit(0)))
+    docs = docs.select("doc_id", "text")
+    found = quality_model.grade_texts(docs, quality_model.fit(docs, labels, grade.cast("int")))
+    return found.select("doc_id", held_out().alias("held_out"), "expected_grade", "at_least",
+                        (F.col("at_least")[0] >= 0.5).alias("kept"))
+
+
+def pseudonymised_documents(spark: SparkSession, folder: str, key: str = "change this key") -> DataFrame:
+    """Every document with personal data replaced by pseudonyms under ``key``."""
+    return pseudonyms.pseudonymise(table(spark, folder, "documents").select("doc_id", "text"), key)
