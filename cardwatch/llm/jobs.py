@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from . import bpe, decontamination, language_id, piece_counts, pseudonyms, quality_model, toxicity
+from . import bpe, decontamination, language_id, ngram_join, piece_counts, pseudonyms, quality_model, toxicity
 from .samples import held_out
 
 
@@ -77,3 +77,8 @@ def quality_grades(spark: SparkSession, folder: str) -> DataFrame:
 def pseudonymised_documents(spark: SparkSession, folder: str, key: str = "change this key") -> DataFrame:
     """Every document with personal data replaced by pseudonyms under ``key``."""
     return pseudonyms.pseudonymise(table(spark, folder, "documents").select("doc_id", "text"), key)
+
+
+def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The group of near copies that every document belongs to."""
+    return ngram_join.similar_documents(table(spark, folder, "documents"))
