@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from . import bpe, decontamination, language_id, ngram_join, piece_counts, pseudonyms, quality_model, toxicity
+from . import bpe, decontamination, language_id, licenses, ngram_join, piece_counts, pseudonyms, quality_model, quality_rules, toxicity
 from .samples import held_out
 
 
@@ -82,3 +82,15 @@ def pseudonymised_documents(spark: SparkSession, folder: str, key: str = "change
 def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
     """The group of near copies that every document belongs to."""
     return ngram_join.similar_documents(table(spark, folder, "documents"))
+
+
+def document_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Counts, repetition and distance from ordinary prose of every document, and whether it is kept."""
+    found = quality_rules.measure_quality(table(spark, folder, "documents").select("doc_id", "text"))
+    return found.drop("text")
+
+
+def license_notices(spark: SparkSession, folder: str) -> DataFrame:
+    """Licence notices in every document, and the families they name."""
+    found = licenses.find_notices(table(spark, folder, "documents").select("doc_id", "text"), licenses.fit())
+    return found.select("doc_id", F.array_sort(F.array_distinct(F.transform("notices", lambda n: n["family"]))).alias("families"), "notices")
