@@ -11,6 +11,10 @@ from . import bpe, decontamination, language_id, licenses, ngram_join, piece_cou
 from .samples import held_out
 
 
+#: Stands in for a secret of the caller's own, which real runs pass.
+DEFAULT_KEY = "change this key"
+
+
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
@@ -74,7 +78,7 @@ def quality_grades(spark: SparkSession, folder: str) -> DataFrame:
                         (F.col("at_least")[0] >= 0.5).alias("kept"))
 
 
-def pseudonymised_documents(spark: SparkSession, folder: str, key: str = "change this key") -> DataFrame:
+def pseudonymised_documents(spark: SparkSession, folder: str, key: str = DEFAULT_KEY) -> DataFrame:
     """Every document with personal data replaced by pseudonyms under ``key``."""
     return pseudonyms.pseudonymise(table(spark, folder, "documents").select("doc_id", "text"), key)
 
