@@ -28,7 +28,7 @@ from .words import U, mix, ngram_hashes, split_words
 N = 5
 PERCENT = 80
 #: Parts of the global order in which a pair's overlap is counted.
-PARTS = 4
+PARTS = 2
 
 
 def shingle_sets(texts: pa.Array, n: int) -> list[np.ndarray]:
@@ -151,22 +151,25 @@ def reaches(overlap: Column, n_both: Column, percent: int) -> Column:
     return overlap * (100 + percent) >= n_both * percent
 
 
-def similar_pairs(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The pairs (a, b) whose sets are similar, by partial overlaps that are summed."""
+def overlaps(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+    """How many n-grams the sets of each pair (a, b) share, by partial overlaps that are summed."""
     parts = sets.select("set_id", "n", F.posexplode(F.transform(
         F.sequence(F.lit(0), F.lit(PARTS - 1)), lambda i: F.filter("grams", lambda g: g % PARTS == i))).alias("part", "own"))
     left = parts.select(F.col("set_id").alias("a"), "part", F.col("n").alias("n_a"), F.col("own").alias("own_a"))
     right = parts.select(F.col("set_id").alias("b"), "part", F.col("n").alias("n_b"), F.col("own").alias("own_b"))
     return (pairs.select("a", "b").join(left, "a").join(right, ["b", "part"])
-            .groupBy("a", "b", "n_a", "n_b").agg(F.sum(F.size(F.array_intersect("own_a", "own_b"))).alias("overlap"))
-            .where(reaches(F.col("overlap"), F.col("n_a") + F.col("n_b"), percent)).select("a", "b"))
+            .groupBy("a", "b", "n_a", "n_b").agg(F.sum(F.size(F.array_intersect("own_a", "own_b"))).alias("overlap")))
+
+
+def similar(overlap: DataFrame, percent: int) -> DataFrame:
+    return overlap.where(reaches(F.col("overlap"), F.col("n_a") + F.col("n_b"), percent)).select("a", "b")
 
 
 def linked_sets(sets: DataFrame, percent: int) -> DataFrame:
     """Components (node, root) of the sets that are similar to others."""
     rare = F.col("shared") - F.ceil(F.col("n") * percent / 100) + 1
     found = sets.select("set_id", "n", "shared", F.explode(F.slice("grams", F.lit(1), rare.cast("int"))).alias("gram"))
-    typical = F.struct(F.col("n") - F.col("shared"), F.xxhash64(F.col("gram") % 16, "set_id"))
+    typical = F.struct(F.col("n") - F.col("shared"), "set_id")  # the fewest n-grams of its own
     groups = (found.groupBy("gram").agg(F.count("*").alias("size"), F.min("n").alias("least"),
                                         F.min_by(F.struct("set_id", "n", "shared"), typical).alias("first"))
               .where("size > 1"))
@@ -175,21 +178,29 @@ def linked_sets(sets: DataFrame, percent: int) -> DataFrame:
     may = lambda x, y: reaches(F.least(f"{x}.shared", f"{y}.shared"), F.col(f"{x}.n") + F.col(f"{y}.n"), percent)
     ordered = lambda x, y: (F.least(f"{x}.set_id", f"{y}.set_id").alias("a"), F.greatest(f"{x}.set_id", f"{y}.set_id").alias("b"))
     near = (found.alias("x").where((F.col("set_id") != F.col("first.set_id")) & may("x", "first"))
-            .select(*ordered("x", "first")).distinct().checkpoint())
-    links = similar_pairs(near, sets, percent).checkpoint()
+            .select(*ordered("x", "first")).distinct())
+    near = overlaps(near, sets).checkpoint()
+    links = similar(near, percent)
     roots = connected_components(links)
 
-    found = (found.select("gram", "set_id", "n", "shared").join(roots, F.col("set_id") == F.col("node"), "left")
-             .select("gram", "set_id", "n", "shared", F.coalesce("root", "set_id").alias("root")))
+    # What a set shares with its group's typical one bounds what it can share with the others.
+    common = near.select(F.col("a").alias("set_id"), F.col("b").alias("typical"), "overlap").union(near.select("b", "a", "overlap"))
+    found = (found.select("gram", "set_id", "n", "shared", F.col("first.set_id").alias("typical"))
+             .join(roots, F.col("set_id") == F.col("node"), "left").join(common, ["set_id", "typical"], "left")
+             .select("gram", "set_id", "n", "shared", F.coalesce("root", "set_id").alias("root"), F.when(
+                 F.col("set_id") == F.col("typical"), F.col("shared")).otherwise(F.col("overlap")).alias("common")))
     mixed = (found.groupBy("gram", "root").agg(F.count("*").alias("size"))
              .groupBy("gram").agg(F.count("*").alias("roots"), F.max_by("root", F.struct("size", "root")).alias("main"))
              .where("roots > 1").select("gram", "main"))
     found = found.join(mixed, "gram").checkpoint()
+    most = F.coalesce(F.least(F.col("x.common"), F.col("y.common")) + F.least(
+        F.col("x.shared") - F.col("x.common"), F.col("y.shared") - F.col("y.common"))
+        + 0 * (F.col("x.common") + F.col("y.common")), F.least("x.shared", "y.shared"))
     rest = (found.where("root <> main").alias("x").join(found.alias("y"), (F.col("x.gram") == F.col("y.gram"))
-            & (F.col("x.root") != F.col("y.root")) & may("x", "y")
+            & (F.col("x.root") != F.col("y.root")) & may("x", "y") & reaches(most, F.col("x.n") + F.col("y.n"), percent)
             & ((F.col("y.root") == F.col("y.main")) | (F.col("x.set_id") < F.col("y.set_id"))))
             .select(*ordered("x", "y")).distinct().join(near, ["a", "b"], "left_anti"))
-    more = similar_pairs(rest, sets, percent).checkpoint()
+    more = similar(overlaps(rest, sets), percent).checkpoint()
     return roots if more.isEmpty() else connected_components(links.union(more))
 
 

@@ -110,3 +110,13 @@ def measure_quality(docs: DataFrame) -> DataFrame:
         (F.col("n_words") < LEAST_WORDS_TO_COMPARE)
         | ((F.col("character_distance") <= FARTHEST_CHARACTERS) & (F.col("word_distance") <= FARTHEST_WORDS)))).drop(
             "_words", "_length", "_classes", "_common", "_by_language")
+
+
+def sound_prose(docs: DataFrame) -> DataFrame:
+    """The measured documents that are kept.
+
+    The filter needs the row number, which keeps the optimizer from moving it below the
+    measurements and computing these once more for each place where the verdict uses them.
+    """
+    found = measure_quality(docs).withColumn("_row", F.monotonically_increasing_id())
+    return found.where(F.col("kept") & (F.col("_row") >= 0)).drop("_row")
