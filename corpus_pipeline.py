@@ -27,7 +27,7 @@ def as_before(found: DataFrame, docs: DataFrame) -> DataFrame:
 
 def keep_sound_prose(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that are short, repetitive or unlike prose."""
-    return as_before(quality_rules.measure_quality(unnamed(docs)).where("kept"), docs)
+    return as_before(quality_rules.sound_prose(unnamed(docs)), docs)
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
