@@ -15,9 +15,10 @@ SLICE_BYTES = 4 << 20
 
 
 def slices(batch: pa.RecordBatch, column: str, limit: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
-    """Cut a batch into runs of rows whose texts hold at most ``limit`` bytes together."""
-    start, held = 0, 0
-    for i, size in enumerate(pc.binary_length(batch.column(column)).to_pylist()):
+    """Cut a batch into runs of rows whose texts, or lists, hold at most ``limit`` bytes, or items, together."""
+    start, held, texts = 0, 0, batch.column(column)
+    sizes = pc.list_value_length(texts) if pa.types.is_list(texts.type) else pc.binary_length(texts)
+    for i, size in enumerate(sizes.to_pylist()):
         if i > start and held + (size or 0) > limit:
             yield batch.slice(start, i - start)
             start, held = i, 0

@@ -14,6 +14,7 @@ from itertools import count, islice
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame
 from pyspark.sql.types import ArrayType, IntegerType, StringType, StructField, StructType
@@ -142,8 +143,7 @@ class BytePairs:
 
     def decode(self, ids: pa.Array) -> list[str]:
         """The text that each list of ids spells; bytes that are no UTF-8 become U+FFFD."""
-        ids = ids.fill_null([]) if ids.null_count else ids
-        flat, size = ids.flatten().to_numpy(zero_copy_only=False), np.array([len(x) for x in ids], np.int64)
+        flat, size = ids.flatten().to_numpy(zero_copy_only=False), pc.fill_null(pc.list_value_length(ids), 0).to_numpy()
         data, width = ragged(self.spelling, self.begins[flat], self.lengths[flat])
         ends = np.concatenate([[0], np.cumsum(width)])[np.concatenate([[0], np.cumsum(size)]).astype(np.int64)]
         data = data.tobytes()
