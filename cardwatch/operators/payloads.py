@@ -12,7 +12,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cardwatch.functions.numbers import round_half_even_exact
 from cardwatch.schemas import PAYLOAD_FIELDS
 
 WIRE_TIME_FORMAT = "yyyy-MM-dd'T'HH:mm:ss'Z'"
@@ -24,7 +23,8 @@ def encode_payloads(txns: DataFrame) -> DataFrame:
     for name, kind in PAYLOAD_FIELDS:
         col = F.col(name)
         if kind == "number":
-            col = round_half_even_exact(col, 2)
+            # Rounds the exact binary value, ties to even, as round() does on the text's side.
+            col = F.replace(F.format_number(col, 2), F.lit(","), F.lit("")).cast("double")
         elif kind == "timestamp":
             col = F.date_format(col, WIRE_TIME_FORMAT)
         fields.append(col.alias(name))

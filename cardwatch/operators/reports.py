@@ -213,8 +213,12 @@ SKETCH_LG_K = 14
 
 
 def approx_distinct(col: str) -> Column:
-    """Approximate distinct count of non-NULL values; 0 when there are none."""
-    return F.coalesce(F.hll_sketch_estimate(F.hll_sketch_agg(F.col(col), SKETCH_LG_K)), F.lit(0)).cast("bigint")
+    """Approximate distinct count of non-NULL values; 0 when there are none.
+
+    Sketches ignore empty text, so every value gets a first letter.
+    """
+    value = F.concat(F.lit("v"), F.col(col))
+    return F.coalesce(F.hll_sketch_estimate(F.hll_sketch_agg(value, SKETCH_LG_K)), F.lit(0)).cast("bigint")
 
 
 def daily_unique_counts_approx(txns: DataFrame) -> DataFrame:

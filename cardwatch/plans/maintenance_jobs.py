@@ -1,4 +1,4 @@
-"""Operational jobs: late-row report, incremental refresh, retention purge and the full run."""
+"""Operational jobs: incremental refresh, retention purge and the full run."""
 
 from __future__ import annotations
 
@@ -7,7 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cardwatch.operators import alerts, lateness, refresh, reports, scoring, versions
+from cardwatch.operators import alerts, refresh, reports, scoring, versions
 from cardwatch.operators.reports import DAILY_SUMMARY_COLUMNS
 from cardwatch.plans.inputs import Layers
 from cardwatch.plans.storage import refresh_clustered, refresh_partitioned, refresh_partitions
@@ -15,20 +15,12 @@ from cardwatch.session import new_run_dir
 from cardwatch.sources.messages import RAW_MESSAGE_COLUMNS
 
 
-def watchlist_late_rows(spark: SparkSession, root: str, delay_seconds: int = 600,
-                        trigger_seconds: int = 60) -> DataFrame:
-    """Rows the streaming watchlist match drops as late, with arrival batch and watermark."""
-    layers = Layers(spark, root)
-    return lateness.late_rows(layers.transactions_with_record, layers.watchlist, delay_seconds, trigger_seconds)
-
-
 def daily_summary_incremental_refresh(spark: SparkSession, root: str, increments: int = 2) -> DataFrame:
     """Build the stored daily summary through incremental refreshes in arrival order.
 
     The topic records are replayed in ``increments`` slices of broker time.
     Each slice is appended to the stored cleaned table, its alerts are
-    computed, and only the days it touches are rewritten.  A final refresh
-    with nothing new rewrites nothing.  Returns the stored summary.
+    computed, and only the days it touches are rewritten.  Returns the stored summary.
     """
     layers = Layers(spark, root)
     base = new_run_dir(spark, "daily_summary_incremental_refresh")
@@ -75,8 +67,8 @@ def raw_retention_purge(spark: SparkSession, root: str, as_of: dt.datetime | Non
     """Raw transaction records kept after purging those older than the retention period.
 
     ``as_of`` defaults to the newest broker time in the raw table, so the
-    retention window ends at the latest record.  The stored table is
-    replaced by writing the kept rows as a new version of it.
+    retention window ends at the latest record.  The kept rows are written as a
+    new version of the raw table, which is returned.
     """
     layers = Layers(spark, root)
     raw = layers.raw_transactions.select(*RAW_MESSAGE_COLUMNS)
@@ -85,24 +77,27 @@ def raw_retention_purge(spark: SparkSession, root: str, as_of: dt.datetime | Non
     else:
         as_of_col = F.lit(as_of).cast("timestamp")
     kept = purge_raw(raw, as_of_col, dt.timedelta(days=retention_days))
-    return kept.select("key", "value", "topic", "partition", "offset", "timestamp")
+    path = f"{new_run_dir(spark, 'raw_retention_purge')}/raw_transactions"
+    kept.write.parquet(path)
+    return spark.read.parquet(path).select("key", "value", "topic", "partition", "offset", "timestamp")
 
 
-def monitoring_run(spark: SparkSession, root: str, as_of: dt.date | str | None = None) -> DataFrame:
+def monitoring_run(spark: SparkSession, root: str, as_of: dt.date | str | None = None,
+                   run_dir: str | None = None) -> DataFrame:
     """Run the whole flow in dependency order as triggered streaming runs, then refresh the reports.
 
     Order: customers, transactions and watchlist are landed and cleaned;
     alerts are raised (high-value against the fresh customer snapshot,
     watchlist by the stream-stream match); messages go to the outbox; the
-    reports and scores are rebuilt.  Every stage is checkpointed, so running
-    again processes only what is new.  Returns one row per stored table with
+    reports and scores are rebuilt.  Running again with the same ``run_dir``
+    resumes from its checkpoints and processes only what is new.  Returns one row per stored table with
     its row count.
     """
     from cardwatch.streaming import jobs as sj
     from cardwatch.streaming import pipeline
     from cardwatch.streaming.runner import run_to_table
 
-    run = sj.new_run(spark, "monitoring_run")
+    run = sj.new_run(spark, "monitoring_run", run_dir)
     customers_path = sj.clean_customer_records(spark, root, run)
     txn_path = sj.land_and_clean_transactions(spark, root, run)
     wl_path = sj.land_and_clean_watchlist(spark, root, run)

@@ -29,7 +29,6 @@ def kafka_options(servers: str, topic: str, username: str, password: str,
         "kafka.security.protocol": "SASL_SSL",
         "kafka.sasl.mechanism": "PLAIN",
         "kafka.sasl.jaas.config": jaas,
-        "failOnDataLoss": "false",
     }
 
 

@@ -1,9 +1,9 @@
 """Triggered streaming runs over a raw table folder.
 
-Each job lands the raw inputs as streams into a fresh run folder under the
-shared checkpoint root (``spark.checkpoint.dir``), runs its stage to the end
-of the available input and returns the stored result.  Rerunning a stage
-against the same checkpoint processes nothing twice.
+Each job lands the raw inputs as streams, runs its stage to the end of the
+available input and returns the stored result.  Tables and checkpoints lie in
+``run_dir``, by default a fresh folder under ``spark.checkpoint.dir``.  A later run
+with the same ``run_dir`` resumes there and handles only what is new.
 """
 
 from __future__ import annotations
@@ -34,9 +34,9 @@ class RunPaths:
         return f"{self.base}/checkpoints/{name}"
 
 
-def new_run(spark: SparkSession, purpose: str) -> RunPaths:
+def new_run(spark: SparkSession, purpose: str, run_dir: str | None = None) -> RunPaths:
     pin_utc(spark)
-    return RunPaths(new_run_dir(spark, purpose))
+    return RunPaths(run_dir or new_run_dir(spark, purpose))
 
 
 def land_and_clean_transactions(spark: SparkSession, root: str, run: RunPaths) -> str:
@@ -61,17 +61,17 @@ def clean_customer_records(spark: SparkSession, root: str, run: RunPaths) -> str
     return run.table("customers")
 
 
-def ingest_transaction_messages(spark: SparkSession, root: str) -> DataFrame:
+def ingest_transaction_messages(spark: SparkSession, root: str, run_dir: str | None = None) -> DataFrame:
     """Land every topic record once as text; returns the raw transactions table."""
-    run = new_run(spark, "ingest_transaction_messages")
+    run = new_run(spark, "ingest_transaction_messages", run_dir)
     pipeline.ingest_messages(spark, table_path(root, "card_messages"), run.table("raw_transactions"),
                              run.checkpoint("raw_transactions"))
     return spark.read.parquet(run.table("raw_transactions")).select(*RAW_MESSAGE_COLUMNS)
 
 
-def stream_high_value_alerts(spark: SparkSession, root: str) -> DataFrame:
+def stream_high_value_alerts(spark: SparkSession, root: str, run_dir: str | None = None) -> DataFrame:
     """High-value alerts raised micro-batch by micro-batch against a fresh customer snapshot."""
-    run = new_run(spark, "stream_high_value_alerts")
+    run = new_run(spark, "stream_high_value_alerts", run_dir)
     customers = clean_customer_records(spark, root, run)
     txns = land_and_clean_transactions(spark, root, run)
     pipeline.high_value_alerts(spark, txns, customers, run.table("high_value_alerts"),
@@ -79,9 +79,9 @@ def stream_high_value_alerts(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.parquet(run.table("high_value_alerts")).select(*HIGH_VALUE_ALERT_COLUMNS)
 
 
-def stream_watchlist_alerts(spark: SparkSession, root: str) -> DataFrame:
+def stream_watchlist_alerts(spark: SparkSession, root: str, run_dir: str | None = None) -> DataFrame:
     """Watchlist alerts from the stream-stream match under 10-minute watermarks."""
-    run = new_run(spark, "stream_watchlist_alerts")
+    run = new_run(spark, "stream_watchlist_alerts", run_dir)
     customers = clean_customer_records(spark, root, run)
     txns = land_and_clean_transactions(spark, root, run)
     entries = land_and_clean_watchlist(spark, root, run)
@@ -90,18 +90,31 @@ def stream_watchlist_alerts(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.parquet(run.table("watchlist_alerts")).select(*WATCHLIST_ALERT_COLUMNS)
 
 
-def stream_deduplicated_transactions(spark: SparkSession, root: str) -> DataFrame:
+def watchlist_late_rows(spark: SparkSession, root: str, run_dir: str | None = None) -> DataFrame:
+    """Rows that the streaming watchlist match dropped as late, by micro-batch, as the stream counted them."""
+    run = new_run(spark, "watchlist_late_rows", run_dir)
+    customers = clean_customer_records(spark, root, run)
+    txns = land_and_clean_transactions(spark, root, run)
+    entries = land_and_clean_watchlist(spark, root, run)
+    query = run_to_table(pipeline.watchlist_alert_stream(spark, txns, entries, customers),
+                         run.table("watchlist_alerts"), run.checkpoint("watchlist_alerts"))
+    counts = [(p.batchId, p.numInputRows, sum(s.numRowsDroppedByWatermark for s in p.stateOperators))
+              for p in query.recentProgress]
+    return spark.createDataFrame(counts, "batch_id bigint, input_rows bigint, late_rows bigint")
+
+
+def stream_deduplicated_transactions(spark: SparkSession, root: str, run_dir: str | None = None) -> DataFrame:
     """Cleaned transactions with redelivered ids dropped within the watermark."""
-    run = new_run(spark, "stream_deduplicated_transactions")
+    run = new_run(spark, "stream_deduplicated_transactions", run_dir)
     txns = land_and_clean_transactions(spark, root, run)
     run_to_table(pipeline.dedup_stream(spark, txns), run.table("deduplicated"),
                  run.checkpoint("deduplicated"))
     return spark.read.parquet(run.table("deduplicated")).select(*PAYLOAD_COLUMNS, "partition", "offset")
 
 
-def stream_transaction_scores(spark: SparkSession, root: str) -> DataFrame:
+def stream_transaction_scores(spark: SparkSession, root: str, run_dir: str | None = None) -> DataFrame:
     """Transactions scored by the stateful streaming scorer."""
-    run = new_run(spark, "stream_transaction_scores")
+    run = new_run(spark, "stream_transaction_scores", run_dir)
     customers = clean_customer_records(spark, root, run)
     txns = land_and_clean_transactions(spark, root, run)
     merchants = spark.read.parquet(table_path(root, "merchants"))
@@ -142,4 +155,6 @@ def notification_delivery_report(spark: SparkSession, root: str, send=None) -> D
     run = new_run(spark, "notification_delivery_report")
     outbox = read_outbox(spark, build_outbox(spark, root, run))
     outcomes = notify.delivery_outcomes(outbox, send or notify.address_check_sender)
-    return notify.delivery_report(outcomes)
+    # Stored before they are counted: computing them again would send every message again.
+    outcomes.write.parquet(run.table("outcomes"))
+    return notify.delivery_report(spark.read.parquet(run.table("outcomes")))

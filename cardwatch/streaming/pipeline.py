@@ -37,7 +37,7 @@ WATERMARK_DELAY = "10 minutes"
 def ingest_messages(spark: SparkSession, records: str, raw_dir: str, checkpoint: str,
                     max_files_per_trigger: int | None = None) -> None:
     """Land topic records (Parquet files in the record layout) into the raw transactions table."""
-    source, options = stream_source(records)
+    source, options = stream_source(spark, records)
     reader = spark.readStream.schema(MESSAGE_SCHEMA).options(**options)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
@@ -57,7 +57,7 @@ def clean_transactions(spark: SparkSession, raw_dir: str, out_dir: str, checkpoi
 
 def ingest_watchlist(spark: SparkSession, drops: str, raw_dir: str, checkpoint: str) -> None:
     """Land watchlist files (a listing of path, time, size and text) into the raw watchlist table."""
-    source, options = stream_source(drops)
+    source, options = stream_source(spark, drops)
     listing = spark.readStream.schema(WATCHLIST_DROP_SCHEMA).options(**options).parquet(source)
     run_to_table(land_watchlist_files(listing), raw_dir, checkpoint)
 

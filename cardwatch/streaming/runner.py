@@ -7,7 +7,6 @@ after the last commit, so no record is lost or written twice by a file sink.
 
 from __future__ import annotations
 
-import os
 from typing import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -40,16 +39,15 @@ def run_foreach_batch(df: DataFrame, handler: Callable[[DataFrame, int], None],
     return query
 
 
-def stream_source(path: str) -> tuple[str, dict]:
+def stream_source(spark: SparkSession, path: str) -> tuple[str, dict]:
     """Path and options for streaming a table stored as one file or as a folder of files.
 
     A file stream source needs a folder; a table stored as a single file is
     read through its folder with a filter on the file name.
     """
-    local = path[len("file:"):] if path.startswith("file:") else path
-    if os.path.isfile(local):
-        folder, name = os.path.split(local.rstrip("/"))
-        return folder, {"pathGlobFilter": name}
+    at = spark._jvm.org.apache.hadoop.fs.Path(path)
+    if at.getFileSystem(spark._jsc.hadoopConfiguration()).getFileStatus(at).isFile():
+        return at.getParent().toString(), {"pathGlobFilter": at.getName()}
     return path, {}
 
 
@@ -57,7 +55,7 @@ def table_stream(spark: SparkSession, path: str, like: DataFrame | None = None,
                  max_files_per_trigger: int | None = None) -> DataFrame:
     """Read newly appended rows of a Parquet table as a stream (schema taken from the stored table)."""
     schema = (like if like is not None else spark.read.parquet(path)).schema
-    source, options = stream_source(path)
+    source, options = stream_source(spark, path)
     reader = spark.readStream.schema(schema).options(**options)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))

@@ -16,11 +16,10 @@ def data_dir(name: str) -> str:
 def spark():
     builder = (SparkSession.builder.master("local[*]").appName("cardwatch-tests")
                .config("spark.sql.shuffle.partitions", "8")
+               .config("spark.checkpoint.dir", tempfile.mkdtemp(prefix="cardwatch-test-"))
                .config("spark.ui.enabled", "false"))
     for key, value in RECOMMENDED_CONF.items():
         builder = builder.config(key, value)
     session = builder.getOrCreate()
     session.sparkContext.setLogLevel("ERROR")
-    if not session.conf.get("spark.checkpoint.dir", None):
-        session.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="cardwatch-test-"))
     yield session
