@@ -16,19 +16,18 @@ from pyspark.sql.types import ArrayType, DoubleType, FloatType, StructField, Str
 
 from .batches import with_text_columns
 from .samples import labelled_sample
-from .words import BASE, U, mix, text_bytes
+from .words import text_bytes
 
-BUCKETS = 2048
+BUCKET_BITS = 11
+BUCKETS = 1 << BUCKET_BITS
 
 
 def buckets(data: np.ndarray) -> np.ndarray:
     """The bucket of the three bytes that begin at each place; digits count as one, the last two places have a shorter run."""
     data = np.where((data >= 48) & (data < 58), 48, data).astype(np.uint32)
-    data = np.concatenate([data, [0, 0]])
-    return RUN_BUCKETS[(data[:-2] << 16) | (data[1:-1] << 8) | data[2:]]
-
-
-RUN_BUCKETS = (mix((np.arange(1 << 24, dtype=U) + U(1)) * U(BASE)) % U(BUCKETS)).astype(np.uint16)
+    data = np.concatenate([data, np.zeros(2, np.uint32)])
+    runs = (data[:-2] << np.uint32(16)) | (data[1:-1] << np.uint32(8)) | data[2:]
+    return (runs * np.uint32(0x9E3779B1)) >> np.uint32(32 - BUCKET_BITS)
 
 
 @dataclass
