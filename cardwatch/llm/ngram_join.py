@@ -29,6 +29,8 @@ N = 5
 PERCENT = 80
 #: Parts of the global order in which a pair's overlap is counted.
 PARTS = 2
+#: Finer parts, in which a set's n-grams are only numbered: the smaller numbers of two sets bound their overlap.
+SLOTS = 32
 
 
 def shingle_sets(texts: pa.Array, n: int) -> list[np.ndarray]:
@@ -139,11 +141,14 @@ def possible_sets(shared: DataFrame, sets: DataFrame, percent: int) -> DataFrame
         keep = keep[np.lexsort((grams[keep], counts[keep], place[keep]))]
         size = np.bincount(place[keep], minlength=len(own))[enough] if len(keep) else np.zeros(int(enough.sum()), np.int64)
         ends = np.concatenate([[0], np.cumsum(size)])
+        slots = np.bincount(place[keep] * SLOTS + grams[keep] % SLOTS, minlength=len(own) * SLOTS).reshape(-1, SLOTS)[enough]
         return pa.table({"set_id": own[enough], "n": total[enough], "shared": size.astype(np.int64),
+                         "slots": pa.ListArray.from_arrays(pa.array(np.arange(len(slots) + 1) * SLOTS, pa.int32()),
+                                                           pa.array(slots.ravel(), pa.int32())),
                          "grams": pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(grams[keep], pa.int64()))})
 
     return (sets.groupBy("bucket").cogroup(shared.groupBy("bucket"))
-            .applyInArrow(one, "set_id long, n long, shared long, grams array<long>").where("shared > 0"))
+            .applyInArrow(one, "set_id long, n long, shared long, slots array<int>, grams array<long>").where("shared > 0"))
 
 
 def reaches(overlap: Column, n_both: Column, percent: int) -> Column:
@@ -183,22 +188,17 @@ def linked_sets(sets: DataFrame, percent: int) -> DataFrame:
     links = similar(near, percent)
     roots = connected_components(links)
 
-    # What a set shares with its group's typical one bounds what it can share with the others.
-    common = near.select(F.col("a").alias("set_id"), F.col("b").alias("typical"), "overlap").union(near.select("b", "a", "overlap"))
-    found = (found.select("gram", "set_id", "n", "shared", F.col("first.set_id").alias("typical"))
-             .join(roots, F.col("set_id") == F.col("node"), "left").join(common, ["set_id", "typical"], "left")
-             .select("gram", "set_id", "n", "shared", F.coalesce("root", "set_id").alias("root"), F.when(
-                 F.col("set_id") == F.col("typical"), F.col("shared")).otherwise(F.col("overlap")).alias("common")))
+    found = (found.select("gram", "set_id").join(roots, F.col("set_id") == F.col("node"), "left")
+             .select("gram", "set_id", F.coalesce("root", "set_id").alias("root")))
     mixed = (found.groupBy("gram", "root").agg(F.count("*").alias("size"))
              .groupBy("gram").agg(F.count("*").alias("roots"), F.max_by("root", F.struct("size", "root")).alias("main"))
              .where("roots > 1").select("gram", "main"))
-    found = found.join(mixed, "gram").checkpoint()
-    most = F.coalesce(F.least(F.col("x.common"), F.col("y.common")) + F.least(
-        F.col("x.shared") - F.col("x.common"), F.col("y.shared") - F.col("y.common"))
-        + 0 * (F.col("x.common") + F.col("y.common")), F.least("x.shared", "y.shared"))
+    found = found.join(mixed, "gram").join(sets.select("set_id", "n", "shared", "slots"), "set_id").checkpoint()
+    most = F.aggregate(F.zip_with("x.slots", "y.slots", lambda x, y: F.least(x, y)), F.lit(0), lambda n, x: n + x)
     rest = (found.where("root <> main").alias("x").join(found.alias("y"), (F.col("x.gram") == F.col("y.gram"))
-            & (F.col("x.root") != F.col("y.root")) & may("x", "y") & reaches(most, F.col("x.n") + F.col("y.n"), percent)
-            & ((F.col("y.root") == F.col("y.main")) | (F.col("x.set_id") < F.col("y.set_id"))))
+            & (F.col("x.root") != F.col("y.root"))
+            & ((F.col("y.root") == F.col("y.main")) | (F.col("x.set_id") < F.col("y.set_id")))
+            & may("x", "y") & reaches(most, F.col("x.n") + F.col("y.n"), percent))
             .select(*ordered("x", "y")).distinct().join(near, ["a", "b"], "left_anti"))
     more = similar(overlaps(rest, sets), percent).checkpoint()
     return roots if more.isEmpty() else connected_components(links.union(more))
