@@ -47,33 +47,39 @@ def _typed_field(value: Column, kind: str) -> Column:
     return text
 
 
-def payload_columns(value_text: Column) -> list[Column]:
-    """The 16 typed payload columns parsed from the JSON text of one record.
-
-    The text is parsed once into a struct of VARIANT fields (other keys are
-    skipped), which keeps each field's JSON type for the checks above.  A
-    NULL value, malformed JSON or JSON that is not an object gives NULL in
-    every field.
+def payload_fields(value_text: Column) -> Column:
+    """Generator of the 16 payload fields, as VARIANT values, from the JSON text of one record.
+
+    The text is parsed once (other keys are skipped), and the VARIANT type keeps
+    each field's JSON type for the checks above.  A NULL value and text that is not
+    exactly one JSON object give NULL in every field: the text is read as the only
+    element of an array, so anything before or after the object spoils the parse.
+    A generator yields one row for each record, and filters on the parsed
+    fields stay above it instead of parsing again.
     """
-    parsed = F.from_json(value_text, _payload_struct())
-    return [_typed_field(parsed.getField(name), kind).alias(name) for name, kind in PAYLOAD_FIELDS]
+    whole = F.from_json(F.concat(F.lit("["), value_text, F.lit("]")), f"array<{_payload_struct()}>",
+                        {"allowSingleQuotes": "false"})
+    return F.inline(F.transform(F.array(whole), lambda found: F.when(F.size(found) == 1, found[0])))
 
 
-def parse_transactions(raw: DataFrame, keep_record: bool = False) -> DataFrame:
+def parse_transactions(raw: DataFrame, keep_record: bool = False, keep: tuple[str, ...] = ()) -> DataFrame:
     """Parse landed topic records into transactions without dropping any row.
 
     ``raw`` has the landed layout (key and value as text).  With
     ``keep_record`` the record coordinates (``partition``, ``offset``) and the
     broker time (``broker_timestamp``) are kept for deduplication and
-    arrival-time logic.
+    arrival-time logic.  ``keep`` names further columns of ``raw`` to keep.
     """
-    extra = []
+    extra = list(keep)
     if keep_record:
-        extra = [F.col("partition"), F.col("offset"), F.col("timestamp").alias("broker_timestamp")]
+        extra += [F.col("partition"), F.col("offset"), F.col("timestamp").alias("broker_timestamp")]
     ingest = (F.col("ingestion_timestamp") if "ingestion_timestamp" in raw.columns
               else F.current_timestamp())
-    return raw.select(F.col("key").alias("kafka_key"), *payload_columns(F.col("value")),
-                      ingest.alias("ingestion_timestamp"), *extra)
+    others = raw.select(F.col("key").alias("kafka_key"), ingest.alias("ingestion_timestamp"), *extra,
+                        payload_fields(F.col("value")))
+    typed = [_typed_field(F.col(name), kind).alias(name) for name, kind in PAYLOAD_FIELDS]
+    return others.select("kafka_key", *typed, "ingestion_timestamp",
+                         *others.columns[2:len(others.columns) - len(PAYLOAD_FIELDS)])
 
 
 def clean_transactions(raw: DataFrame, keep_record: bool = False) -> DataFrame:
@@ -81,7 +87,7 @@ def clean_transactions(raw: DataFrame, keep_record: bool = False) -> DataFrame:
     return keep_valid(parse_transactions(raw, keep_record), TRANSACTION_RULES)
 
 
-def conform_customers(raw: DataFrame, load_time: Column | None = None) -> DataFrame:
+def conform_customers(raw: DataFrame, load_time: Column | None = None, keep: tuple[str, ...] = ()) -> DataFrame:
     """Trim text, upper-case country, parse the opening date; no row is dropped."""
     stamp = load_time if load_time is not None else F.current_timestamp()
     cols = []
@@ -97,7 +103,7 @@ def conform_customers(raw: DataFrame, load_time: Column | None = None) -> DataFr
             cols.append(col.alias("bronze_update_timestamp"))
             continue
         cols.append(col.alias(name))
-    return raw.select(*cols, stamp.alias("silver_load_timestamp"))
+    return raw.select(*cols, stamp.alias("silver_load_timestamp"), *keep)
 
 
 def clean_customers(raw: DataFrame, load_time: Column | None = None) -> DataFrame:
@@ -110,7 +116,8 @@ CLEAN_WATCHLIST_COLUMNS = WATCHLIST_FIELDS + [
 ]
 
 
-def conform_watchlist(landed: DataFrame, processing_time: Column | None = None) -> DataFrame:
+def conform_watchlist(landed: DataFrame, processing_time: Column | None = None,
+                      keep: tuple[str, ...] = ()) -> DataFrame:
     """Trim the text columns, upper-case action and country, parse effective_from."""
     stamp = processing_time if processing_time is not None else F.current_timestamp()
     cols = []
@@ -122,7 +129,7 @@ def conform_watchlist(landed: DataFrame, processing_time: Column | None = None)
             col = parse_iso_timestamp(F.col(name))
         cols.append(col.alias(name))
     return landed.select(*cols, "source_file_path", "source_file_modified_time",
-                         "ingestion_timestamp", stamp.alias("processing_timestamp"))
+                         "ingestion_timestamp", stamp.alias("processing_timestamp"), *keep)
 
 
 def clean_watchlist(landed: DataFrame, processing_time: Column | None = None) -> DataFrame:

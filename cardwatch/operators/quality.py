@@ -56,6 +56,12 @@ def keep_valid(df: DataFrame, rules: list[Rule]) -> DataFrame:
     return df.where(cond)
 
 
+def failed_rows(df: DataFrame, rules: list[Rule]) -> DataFrame:
+    """Rows failing any ``drop`` rule, with the names of those rules in ``failed_rules``, joined by commas."""
+    names = F.concat_ws(",", *[F.when(~r.passes(), r.name) for r in rules if r.action == "drop"])
+    return df.withColumn("failed_rules", names).where(F.col("failed_rules") != "")
+
+
 def failure_counts(rules: list[Rule]) -> list[Column]:
     """Aggregate expressions counting each rule's failures; usable in ``agg`` and ``observe``."""
     return [F.count_if(~rule.passes()).alias(rule.name) for rule in rules]

@@ -25,7 +25,7 @@ def _history(layers: Layers) -> DataFrame:
 
 def previous_transaction(spark: SparkSession, root: str) -> DataFrame:
     """Each transaction with its customer's previous city, time and the gap in minutes."""
-    h = _history(Layers(spark, root))
+    h = _history(Layers(spark, root, materialize=True))
     return h.select("transaction_id", "customer_id", "transaction_timestamp", "city", "previous_city",
                     "previous_timestamp", (F.col("gap_seconds") / 60.0).alias("gap_minutes"))
 
@@ -33,7 +33,7 @@ def previous_transaction(spark: SparkSession, root: str) -> DataFrame:
 def impossible_travel_hits(spark: SparkSession, root: str) -> DataFrame:
     """London transactions within the travel bound after the customer's previous one in Delhi."""
     s = SETTINGS
-    h = _history(Layers(spark, root))
+    h = _history(Layers(spark, root, materialize=True))
     hits = h.where((F.col("previous_city") == s.travel_from_city) & (F.col("city") == s.travel_to_city)
                    & (F.col("gap_seconds") <= s.travel_max_seconds))
     return hits.select("transaction_id", "customer_id", "previous_city", "city", "previous_timestamp",
@@ -42,7 +42,7 @@ def impossible_travel_hits(spark: SparkSession, root: str) -> DataFrame:
 
 def velocity_hits(spark: SparkSession, root: str) -> DataFrame:
     """Transactions preceded by at least five of the customer's within 30 seconds."""
-    h = _history(Layers(spark, root))
+    h = _history(Layers(spark, root, materialize=True))
     return h.where(F.col("earlier_in_30s") >= SETTINGS.velocity_min_earlier).select(
         "transaction_id", "customer_id", "transaction_timestamp", "earlier_in_30s")
 
@@ -50,7 +50,7 @@ def velocity_hits(spark: SparkSession, root: str) -> DataFrame:
 def card_testing_hits(spark: SparkSession, root: str) -> DataFrame:
     """Small transactions preceded by at least three of the customer's within 60 seconds."""
     s = SETTINGS
-    h = _history(Layers(spark, root))
+    h = _history(Layers(spark, root, materialize=True))
     return h.where(F.col("amount").between(s.card_testing_min_amount, s.card_testing_max_amount)
                    & (F.col("earlier_in_60s") >= s.card_testing_min_earlier)).select(
         "transaction_id", "customer_id", "transaction_timestamp", "amount", "earlier_in_60s")

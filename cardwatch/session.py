@@ -50,7 +50,10 @@ def build_session(app_name: str = "cardwatch", master: str | None = None,
 # * JSON expression optimisation off: with it, Catalyst splits one
 #   ``from_json`` whose fields are all used into one pruned parse per field,
 #   which parses every topic record sixteen times instead of once.
+# * Skewed joins are split even where an aggregation on the same key follows: one
+#   corporate customer holds a large share of all transactions.
 JOB_CONF = {
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.optimizer.enableJsonExpressionOptimization": "false",
 }

@@ -57,13 +57,14 @@ def rescued_fields(content: Column, known: list[str]) -> Column:
 
 
 def land_watchlist_files(drops: DataFrame, fields: list[str] | None = None,
-                         ingestion_time: Column | None = None) -> DataFrame:
+                         ingestion_time: Column | None = None, keep: tuple[str, ...] = ()) -> DataFrame:
     """Land each non-empty file as one row of text columns with rescued fields and lineage.
 
     A JSON string is kept as is; a JSON number becomes its decimal text; a
     missing field or JSON null is NULL.  Text that is not one JSON object
     gives NULL columns and no rescued data.  Nothing is trimmed or
-    deduplicated: a file dropped twice lands twice.
+    deduplicated: a file dropped twice lands twice.  ``keep`` names columns of
+    the listing to keep beside these.
     """
     fields = list(fields or WATCHLIST_FIELDS)
     stamp = ingestion_time if ingestion_time is not None else F.current_timestamp()
@@ -75,4 +76,4 @@ def land_watchlist_files(drops: DataFrame, fields: list[str] | None = None,
                     rescued_fields(F.col("content"), fields).alias("_rescued_data"),
                     F.col("file_path").alias("source_file_path"),
                     F.col("modified_at").alias("source_file_modified_time"),
-                    stamp.alias("ingestion_timestamp")))
+                    stamp.alias("ingestion_timestamp"), *keep))

@@ -29,6 +29,13 @@ def test_non_objects_give_all_null_fields(spark):
     assert all(r.transaction_id is None and r.amount is None for r in got)
 
 
+def test_text_beside_the_object_spoils_the_record(spark):
+    good = json.dumps(rows.payload("T1"))
+    values = [f" {good}\n", f"{good} junk", f"{good}{good}", f"{good},{good}", f"[{good}]", good.replace('"', "'"), ""]
+    got = [r.transaction_id for r in _parsed(spark, values).collect()]
+    assert got == ["T1"] + [None] * 6
+
+
 def test_timestamp_shapes(spark):
     shapes = {
         "2026-03-01T10:00:00Z": "2026-03-01 10:00:00",
@@ -36,6 +43,7 @@ def test_timestamp_shapes(spark):
         "2026-03-01T10:00:00.250Z": "2026-03-01 10:00:00.25",
         "2026-03-01 10:00:00": "2026-03-01 10:00:00",
         "01/03/2026 10:00": None,
+        " 2026-03-01T10:00:00Z ": None,
         "2026-02-30T10:00:00Z": None,
     }
     docs = [rows.payload(f"T{i}", transaction_timestamp=s) for i, s in enumerate(shapes)]

@@ -4,7 +4,7 @@ import os
 
 import pytest
 
-from cardwatch.plans import alert_jobs, export_jobs, layer_jobs, report_jobs, scoring_jobs
+from cardwatch.plans import alert_jobs, export_jobs, layer_jobs, report_jobs, review_jobs, scoring_jobs
 from cardwatch.plans.reference_sql import reference_sql
 from tests.compare import diff, duckdb_tables
 from tests.conftest import data_dir
@@ -30,6 +30,8 @@ QUERIES = {
     "watchlist_quality_metrics": layer_jobs.watchlist_quality_metrics,
     "customer_alert_totals": report_jobs.customer_alert_totals,
     "customer_risk_profile": report_jobs.customer_risk_profile,
+    "watchlist_entry_hits": review_jobs.watchlist_entry_hits,
+    "common_purchase_points": review_jobs.common_purchase_points,
     "watchlist_high_water_mark": export_jobs.watchlist_high_water_mark,
 }
 
