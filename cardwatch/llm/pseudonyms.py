@@ -35,7 +35,8 @@ PATTERNS = {
     "phone": r"(?<![\d+])(?:\+\d{1,3}[ .-]?)?(?:\(\d{2,4}\)[ .-]?|\d{2,4}[ .-])\d{3,4}[ .-]\d{3,4}(?![\d-])",
 }
 FINDER = re.compile("|".join(f"(?P<{k}>{v})" for k, v in PATTERNS.items()))
-HINT = re.compile(r"\d[\d ().-]*\d|@|password=")
+#: Every match of a pattern holds one of these, so texts without them need no closer look.
+HINT = re.compile(r"\d|@|AKIA|password=")
 
 
 def permute(value: int, size: int, key: bytes, back: bool = False) -> int:
