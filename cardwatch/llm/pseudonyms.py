@@ -21,13 +21,15 @@ from pyspark.sql.types import IntegerType, StringType, StructField, StructType
 from .batches import with_text_columns
 
 ROUNDS = 8
-LETTERS, CAPITALS, DIGITS, HEX = "abcdefghijklmnopqrstuvwxyz", "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "0123456789", "0123456789abcdef"
+LETTERS, CAPITALS, DIGITS = "abcdefghijklmnopqrstuvwxyz", "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "0123456789"
+HEX, HEX_MIXED = ("0123456789abcdef",), ("abcdef", "ABCDEF", DIGITS)
 FIRST_DAY, LAST_DAY = date(1900, 1, 1).toordinal(), date(2099, 12, 31).toordinal()
 
+HEX_SECRET = re.compile(r"(?<![0-9a-fA-F])(?=[0-9]*[a-fA-F])(?=[a-fA-F]*[0-9])[0-9a-fA-F]{32,128}(?![0-9a-fA-F])")
 #: What is replaced.  Patterns are tried in this order at each place.
 PATTERNS = {
     "email": r"[A-Za-z0-9][A-Za-z0-9._%+-]{0,63}@[A-Za-z0-9-]{1,63}(?:\.[A-Za-z0-9-]{1,63})+",
-    "secret": r"\bAKIA[0-9A-Z]{16}\b|(?<![0-9a-fA-F])(?=[0-9a-f]*[a-f])(?=[a-f]*[0-9])[0-9a-f]{32,128}(?![0-9a-fA-F])|(?<=password=)[^\s]{4,128}",
+    "secret": rf"\bAKIA[0-9A-Z]{{16}}\b|{HEX_SECRET.pattern}|(?<=password=)[^\s]{{4,128}}",
     "day": r"(?<![\d.-])\d{4}-\d{2}-\d{2}(?![\d-])|(?<![\d/])\d{2}/\d{2}/\d{4}(?![\d/])",
     "address": r"(?<![\d.])(?:\d{1,3}\.){3}\d{1,3}(?![\d]|\.\d)",
     "card": r"(?<![\d-])\d(?:[ -]?\d){12,18}(?![\d-])",
@@ -56,9 +58,9 @@ def permute(value: int, size: int, key: bytes, back: bool = False) -> int:
             return value
 
 
-def respell(text: str, key: bytes, back: bool = False, hexadecimal: bool = False) -> str:
+def respell(text: str, key: bytes, back: bool = False, alphabets: tuple[str, ...] = (LETTERS, CAPITALS, DIGITS)) -> str:
     """Permute letters and digits together, each within its alphabet; other characters stay."""
-    sets = [next((s for s in ((HEX,) if hexadecimal else (LETTERS, CAPITALS, DIGITS)) if c in s), None) for c in text]
+    sets = [next((s for s in alphabets if c in s), None) for c in text]
     value, size = 0, 1
     for c, s in zip(text, sets):
         if s:
@@ -122,8 +124,17 @@ def email(text: str, key: bytes, back: bool) -> str:
 
 
 def secret(text: str, key: bytes, back: bool) -> str:
-    head = 4 if text.startswith("AKIA") else 0
-    return text[:head] + respell(text[head:], key, back, hexadecimal=not head and set(text) <= set(HEX))
+    if text.startswith("AKIA"):
+        return text[:4] + respell(text[4:], key, back)
+    if not HEX_SECRET.fullmatch(text):
+        return respell(text, key, back)
+    if text not in (text.lower(), text.upper()):
+        return respell(text, key, back, HEX_MIXED)
+    # Both spellings of a value get the same pseudonym, each in its own case.
+    new = respell(text.lower(), key, back, HEX)
+    while not HEX_SECRET.fullmatch(new):  # it would not be found again
+        new = respell(new, key, back, HEX)
+    return new.upper() if text.isupper() else new
 
 
 def phone(text: str, key: bytes, back: bool) -> str:
