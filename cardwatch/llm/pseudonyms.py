@@ -32,11 +32,17 @@ PATTERNS = {
     "secret": rf"\bAKIA[0-9A-Z]{{16}}\b|{HEX_SECRET.pattern}|(?<=password=)[^\s]{{4,128}}",
     "day": r"(?<![\d.-])\d{4}-\d{2}-\d{2}(?![\d-])|(?<![\d/])\d{2}/\d{2}/\d{4}(?![\d/])",
     "address": r"(?<![\d.])(?:\d{1,3}\.){3}\d{1,3}(?![\d]|\.\d)",
-    "card": r"(?<![\d-])\d(?:[ -]?\d){12,18}(?![\d-])",
     "social": r"(?<![\d-])\d{3}-\d{2}-\d{4}(?![\d-])",
+    "digits": r"(?<![\d-])\d(?:\d|[ -](?!\d\d/)\d){12,47}(?![\d-]|\.\d)",
+    "card": r"(?<![\d-])\d(?:[ -]?\d){12,18}(?![\d-])",
     "phone": r"(?<![\d+])(?:\+\d{1,3}[ .-]?)?(?:\(\d{2,4}\)[ .-]?|\d{2,4}[ .-])\d{3,4}[ .-]\d{3,4}(?![\d-])",
 }
 FINDER = re.compile("|".join(f"(?P<{k}>{v})" for k, v in PATTERNS.items()))
+#: What a run of digits holds besides cards: a card's security code right after it, or any other value.
+REST = re.compile("|".join(f"(?P<{k}>{v})" for k, v in ({"code": r"\A[ -]\d{3,4}(?=[ -]?\Z)"} | PATTERNS).items() if k != "digits"))
+#: How card numbers are grouped.
+CARDS = [re.compile(rf"(?<!\d)(?:{x})(?!\d)") for x in (
+    r"\d{4}[ -]\d{4}[ -]\d{4}[ -]\d{4}", r"\d{4}[ -]\d{6}[ -]\d{4,5}", r"\d{13,19}", r"\d{4}[ -]\d{4}[ -]\d{4}[ -]\d{4}[ -]\d{3}")]
 #: Every match of a pattern holds one of these, so texts without them need no closer look.
 HINT = re.compile(r"\d|@|AKIA|password=")
 
@@ -97,6 +103,38 @@ def card(text: str, key: bytes, back: bool) -> str | None:
             return fill(text, digits)
 
 
+def card_places(text: str) -> list[tuple[int, int]]:
+    """Where a run of digits has a card's grouping and a valid check digit, from left to right."""
+    found, at = [], 0
+    while at < len(text):
+        for m in filter(None, (x.match(text, at) for x in CARDS)):
+            digits = re.sub(r"\D", "", m[0])
+            if luhn(digits[:-1]) == int(digits[-1]):
+                found.append(m.span())
+                at = m.end() - 1
+                break
+        at += 1
+    return found
+
+
+def run_of_digits(text: str, key: bytes, back: bool) -> tuple[str, int]:
+    """Replace each card in a run of digits as if it stood alone, and other values between them.
+
+    If the new digits happen to read as other cards, all are replaced once more, so that the run
+    can be undone.  Only a card right after another group of four digits can so get another pseudonym.
+    """
+    places = card_places(text)
+    while True:
+        out, at, done = [], 0, len(places)
+        for begin, end in [*places, (len(text), len(text))]:
+            rest, n = replace_matches(REST, text[at:begin], key, back)
+            out += [rest, pseudonym("card", text[begin:end], key, back) if end > begin else ""]
+            at, done = end, done + n
+        text = "".join(out)
+        if card_places(text) == places:
+            return text, done
+
+
 def day(text: str, key: bytes, back: bool) -> str | None:
     parts = [int(x) for x in re.split("[-/]", text)]
     try:
@@ -144,7 +182,7 @@ def phone(text: str, key: bytes, back: bool) -> str:
 
 WRITERS: dict[str, Callable[[str, bytes, bool], str | None]] = {
     "email": email, "secret": secret, "day": day, "address": address, "card": card,
-    "social": lambda text, key, back: respell(text, key, back), "phone": phone}
+    "social": respell, "code": respell, "phone": phone}
 
 
 @lru_cache(maxsize=100_000)
@@ -153,19 +191,25 @@ def pseudonym(kind: str, text: str, key: bytes, back: bool = False) -> str | Non
     return WRITERS[kind](text, blake2b(kind.encode(), key=key, digest_size=32).digest(), back)
 
 
-def replace(text: str | None, key: bytes, back: bool = False) -> tuple[str | None, int]:
-    """The text with pseudonyms, and how many there are.  ``back`` puts the values in again."""
-    if not text or not HINT.search(text):
-        return text, 0
+def replace_matches(finder: re.Pattern, text: str, key: bytes, back: bool) -> tuple[str, int]:
     done = 0
 
     def one(m: re.Match) -> str:
         nonlocal done
-        new = pseudonym(m.lastgroup, m[0], key, back)
-        done += new is not None
+        if m.lastgroup == "digits":
+            new, n = run_of_digits(m[0], key, back)
+        else:
+            new = pseudonym(m.lastgroup, m[0], key, back)
+            n = new is not None
+        done += n
         return m[0] if new is None else new
 
-    return FINDER.sub(one, text), done
+    return finder.sub(one, text), done
+
+
+def replace(text: str | None, key: bytes, back: bool = False) -> tuple[str | None, int]:
+    """The text with pseudonyms, and how many there are.  ``back`` puts the values in again."""
+    return replace_matches(FINDER, text, key, back) if text and HINT.search(text) else (text, 0)
 
 
 def pseudonymise(docs: DataFrame, key: str, back: bool = False) -> DataFrame:
