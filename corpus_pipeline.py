@@ -31,15 +31,20 @@ def keep_sound_prose(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near copies, and one row for each id.
+    """Keep the row with the smallest id of each group of near copies.
 
-    Rows without an id can't stand for a group and stay.
+    Only rows whose own text is a copy are dropped, also where ids repeat or are missing.
+    Texts without words are copies of nothing.
     """
-    copies = (ngram_join.similar_documents(docs).where("doc_id <> component_id")
-              .select(F.col("doc_id").alias("copy")).distinct())
-    kept = (docs.where("doc_id is not null").join(copies.hint("merge"), F.col("doc_id") == F.col("copy"), "left_anti")
-            .dropDuplicates(["doc_id"]))
-    return kept.unionByName(docs.where("doc_id is null"))
+    # Rows are numbered once and stored, since a second reading could number them otherwise.
+    folder = new_run_dir(spark, "rows")
+    unnamed(docs).withColumn("_row", F.monotonically_increasing_id()).write.parquet(folder + "/numbered")
+    rows = spark.read.parquet(folder + "/numbered")
+    own = f"_c{[c.lower() for c in docs.columns].index('doc_id')}"
+    order = F.struct(F.col(own).isNull().alias("last"), F.col(own).alias("id"), "_row")
+    copies = (ngram_join.similar_documents(rows.select(order.alias("doc_id"), "text"))
+              .where("doc_id <> component_id").select("doc_id._row"))
+    return as_before(rows.join(copies.hint("merge"), "_row", "left_anti"), docs)
 
 
 def drop_benchmark_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
