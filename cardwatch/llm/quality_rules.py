@@ -77,12 +77,15 @@ def distance(shares: list[Column], reference: list[float]) -> Column:
     return F.sqrt(F.greatest(total / 2, F.lit(0.0)))
 
 
-def measure_quality(docs: DataFrame) -> DataFrame:
+def measure_quality(docs: DataFrame, common_words: dict[str, list[str]] = COMMON_WORDS,
+                    prose_characters: dict[str, list[float]] = PROSE_CHARACTERS) -> DataFrame:
     """Add counts, distances and the verdicts ``base_failed`` and ``kept`` to ``docs``.
 
     Words are runs without white space.  ``base_failed``: fewer than 20 words, or over
     30 % of them in repeated runs of eight.  ``kept``: not so, and, from 50 words on, no
     histogram is too far from that of the nearest language.  Null texts have no words and fail.
+    Sound prose in a language without ``common_words`` is mostly too far from all and not kept,
+    so pass references for every language of ``docs``; the given ones are English, French, Spanish and German.
     Columns of ``docs`` with the names of new ones are replaced.
     """
     text = F.coalesce("text", F.lit(""))
@@ -92,18 +95,18 @@ def measure_quality(docs: DataFrame) -> DataFrame:
         "_classes": F.array(*(count_of(text, c) for c in CHARACTER_CLASSES)),
         "n_symbols": count_of(text, r"[#*$%&|<>]+").cast("long"),
         "n_dup_lines": let(lines, lambda x: F.size(x) - F.size(F.array_distinct(x))).cast("long")})
-    listed = sorted({w for words in COMMON_WORDS.values() for w in words})
+    listed = sorted({w for words in common_words.values() for w in words})
     out = out.withColumns({
         "n_words": F.size("_words").cast("long"), "word_chars": (F.col("_length") - F.col("_classes")[2]).cast("long"),
         "n_repeat_words": words_in_repeated_windows(F.col("_words")),
         "_common": F.filter(F.transform("_words", lambda w: F.lower(w)), one_of(listed))})
     out = out.withColumn("_by_language", F.array(*(F.size(F.filter("_common", one_of(own)))
-                                                   for own in COMMON_WORDS.values())))
+                                                   for own in common_words.values())))
     classes = [F.col("_classes")[i] / F.greatest("_length", F.lit(1)) for i in range(len(CHARACTER_CLASSES))]
     classes.append(1 - sum(classes[1:], classes[0]))
-    common = [F.col("_by_language")[i] / F.greatest("n_words", F.lit(1)) for i in range(len(COMMON_WORDS))]
+    common = [F.col("_by_language")[i] / F.greatest("n_words", F.lit(1)) for i in range(len(common_words))]
     out = out.withColumns({
-        "character_distance": F.least(*(distance(classes, [*q, 1 - sum(q)]) for q in PROSE_CHARACTERS.values())),
+        "character_distance": F.least(*(distance(classes, [*q, 1 - sum(q)]) for q in prose_characters.values())),
         "word_distance": F.least(*(distance([c, 1 - c], [COMMON_SHARE, 1 - COMMON_SHARE]) for c in common))})
     out = out.withColumn("base_failed", (F.col("n_words") < LEAST_WORDS) | (100 * F.col("n_repeat_words") > 30 * F.col("n_words")))
     return out.withColumn("kept", ~F.col("base_failed") & (
@@ -112,11 +115,11 @@ def measure_quality(docs: DataFrame) -> DataFrame:
             "_words", "_length", "_classes", "_common", "_by_language")
 
 
-def sound_prose(docs: DataFrame) -> DataFrame:
-    """The measured documents that are kept.
+def sound_prose(docs: DataFrame, **references: dict) -> DataFrame:
+    """The measured documents that are kept; ``references`` are those of ``measure_quality``.
 
     The filter needs the row number, which keeps the optimizer from moving it below the
     measurements and computing these once more for each place where the verdict uses them.
     """
-    found = measure_quality(docs).withColumn("_row", F.monotonically_increasing_id())
+    found = measure_quality(docs, **references).withColumn("_row", F.monotonically_increasing_id())
     return found.where(F.col("kept") & (F.col("_row") >= 0)).drop("_row")
