@@ -86,12 +86,16 @@ _WL_CUST = ["customer_id", "first_name", "last_name", "email", "city", "country"
             "transaction_limit", "risk_score"]
 
 
-def watchlist_matches(txns: DataFrame, watchlist: DataFrame, arrival_column: str | None = None) -> DataFrame:
+def watchlist_matches(txns: DataFrame, watchlist: DataFrame, arrival_column: str | None = None,
+                      time_bound: str | None = None) -> DataFrame:
     """Transactions paired with every watchlist entry listing their card (exact text).
 
     With ``arrival_column`` (a timestamp column of ``txns``, e.g. the broker
     time of its record) an entry matches only if its file landed at or before
     that time, as a stream joined to a watchlist snapshot would see it.
+
+    With ``time_bound`` (such as "30 days") an entry matches only transactions up to so long before and after
+    its ``effective_from``.  Between streams this lets Spark drop rows from the join state once no match can follow.
     """
     t_cols = list(_WL_TXN) + ([arrival_column] if arrival_column else [])
     w_cols = list(_WL_ENTRY) + (["source_file_modified_time"] if arrival_column else [])
@@ -100,6 +104,10 @@ def watchlist_matches(txns: DataFrame, watchlist: DataFrame, arrival_column: str
     cond = F.col("t.card_number") == F.col("w.entity_id")
     if arrival_column:
         cond = cond & (F.col("w.source_file_modified_time") <= F.col(f"t.{arrival_column}"))
+    if time_bound:
+        bound = F.expr(f"INTERVAL {time_bound}")
+        at = F.col("t.transaction_timestamp")
+        cond = cond & (F.col("w.effective_from") >= at - bound) & (F.col("w.effective_from") <= at + bound)
     return t.join(w, cond, "inner").select(
         *[F.col(f"t.{c}").alias(c) for c in _WL_TXN],
         *[F.col(f"w.{c}").alias(f"w_{c}") for c in _WL_ENTRY])
@@ -148,7 +156,18 @@ def attach_watchlist_customers(matches: DataFrame, customers: DataFrame,
 
 
 def watchlist_alerts(txns: DataFrame, watchlist: DataFrame, customers: DataFrame,
-                     alert_time: Column | None = None, arrival_column: str | None = None) -> DataFrame:
+                     alert_time: Column | None = None, arrival_column: str | None = None,
+                     time_bound: str | None = None) -> DataFrame:
     """One alert per (transaction, matching watchlist entry, customer row or none)."""
-    return attach_watchlist_customers(watchlist_matches(txns, watchlist, arrival_column),
+    return attach_watchlist_customers(watchlist_matches(txns, watchlist, arrival_column, time_bound),
                                       customers, alert_time)
+
+
+def missed_alerts(alerts: DataFrame, stored: DataFrame) -> DataFrame:
+    """Rows of ``alerts`` without those of ``stored``, counting copies; the alert time is not compared.
+
+    An alert that occurs three times and is stored once is missing twice.
+    """
+    known = [c for c in alerts.columns if c != "alert_timestamp"]
+    missing = alerts.select(*known).exceptAll(stored.select(*known))
+    return missing.withColumn("alert_timestamp", F.current_timestamp()).select(*alerts.columns)

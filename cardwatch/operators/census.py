@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cardwatch.functions.json_text import object_fields
 from cardwatch.schemas import PAYLOAD_FIELDS
 
 _INTEGER_KINDS = ["TINYINT", "SMALLINT", "INT", "BIGINT"]
@@ -18,7 +19,8 @@ _FLOAT_KINDS = ["FLOAT", "DOUBLE"]
 
 
 def _fields(text: Column) -> Column:
-    return F.explode(F.from_json(text, "map<string, variant>"))
+    """One row per field name of the text's JSON object; other texts give none."""
+    return F.explode(object_fields(text))
 
 
 def _is_number(kind: Column) -> Column:

@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cardwatch.functions.json_text import one_object
 from cardwatch.schemas import WATCHLIST_FIELDS
 
 ID_PATTERN = r"^[Ww][Ll][0-9]+$"
@@ -28,7 +29,7 @@ def high_water_mark(drops: DataFrame) -> DataFrame:
     A file counts when its text is one JSON object whose ``watchlist_id`` is
     a JSON string of the id form; unreadable files and other ids are skipped.
     """
-    entry = F.from_json(F.col("content"), "struct<watchlist_id: variant>")
+    entry = one_object(F.col("content"), "struct<watchlist_id: variant>")
     raw_id = entry.getField("watchlist_id")
     text_id = F.when(F.schema_of_variant(raw_id) == "STRING", F.variant_get(raw_id, "$", "string"))
     ids = drops.select(text_id.alias("wid")).withColumn("n", id_number(F.col("wid")))

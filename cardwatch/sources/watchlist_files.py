@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cardwatch.functions.json_text import object_fields, one_object
 from cardwatch.schemas import WATCHLIST_FIELDS
 
 LANDED_WATCHLIST_COLUMNS = WATCHLIST_FIELDS + [
@@ -50,9 +51,8 @@ def rescued_fields(content: Column, known: list[str]) -> Column:
     Values keep their JSON types (parsed as VARIANT), so a numeric field is
     rescued as a number, not as text.
     """
-    as_map = F.from_json(content, "map<string, variant>")
     known_arr = F.array(*[F.lit(k) for k in known])
-    extra = F.map_filter(as_map, lambda k, v: ~F.array_contains(known_arr, k))
+    extra = F.map_filter(object_fields(content), lambda k, v: ~F.array_contains(known_arr, k))
     return F.when(F.size(extra) > 0, F.to_json(extra))
 
 
@@ -68,7 +68,7 @@ def land_watchlist_files(drops: DataFrame, fields: list[str] | None = None,
     """
     fields = list(fields or WATCHLIST_FIELDS)
     stamp = ingestion_time if ingestion_time is not None else F.current_timestamp()
-    parsed = F.from_json(F.col("content"), text_struct_schema(fields))
+    parsed = one_object(F.col("content"), text_struct_schema(fields))
     return (drops
             .where(F.length("content") > 0)
             .select(parsed.alias("_entry"), "content", "file_path", "modified_at")

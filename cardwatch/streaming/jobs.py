@@ -8,12 +8,15 @@ with the same ``run_dir`` resumes there and handles only what is new.
 
 from __future__ import annotations
 
+import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardwatch.operators import notify
+from cardwatch.operators.alerts import missed_alerts, watchlist_alerts
+from cardwatch.plans.storage import is_stored
 from cardwatch.schemas import HIGH_VALUE_ALERT_COLUMNS, PAYLOAD_COLUMNS, WATCHLIST_ALERT_COLUMNS
 from cardwatch.session import new_run_dir, pin_utc
 from cardwatch.sources.messages import RAW_MESSAGE_COLUMNS
@@ -79,28 +82,60 @@ def stream_high_value_alerts(spark: SparkSession, root: str, run_dir: str | None
     return spark.read.parquet(run.table("high_value_alerts")).select(*HIGH_VALUE_ALERT_COLUMNS)
 
 
-def stream_watchlist_alerts(spark: SparkSession, root: str, run_dir: str | None = None) -> DataFrame:
-    """Watchlist alerts from the stream-stream match under 10-minute watermarks."""
-    run = new_run(spark, "stream_watchlist_alerts", run_dir)
+MATCH_PROGRESS = ("batch_id bigint, input_rows bigint, late_rows bigint, state_rows bigint, "
+                  "watermark string")
+
+
+def match_watchlist(spark: SparkSession, root: str, run: RunPaths, time_bound: str | None = None) -> None:
+    """Match what is new in ``root`` against the watchlist stream; stores the alerts and the progress of every micro-batch."""
     customers = clean_customer_records(spark, root, run)
     txns = land_and_clean_transactions(spark, root, run)
     entries = land_and_clean_watchlist(spark, root, run)
-    matched = pipeline.watchlist_alert_stream(spark, txns, entries, customers)
-    run_to_table(matched, run.table("watchlist_alerts"), run.checkpoint("watchlist_alerts"))
+
+    def store(batches: list) -> None:
+        rows = [(p.batchId, p.numInputRows, sum(s.numRowsDroppedByWatermark for s in p.stateOperators),
+                 sum(s.numRowsTotal for s in p.stateOperators), p.eventTime.get("watermark")) for p in batches]
+        spark.createDataFrame(rows, MATCH_PROGRESS).coalesce(1).write.mode("append").parquet(run.table("watchlist_progress"))
+
+    run_to_table(pipeline.watchlist_alert_stream(spark, txns, entries, customers, time_bound=time_bound),
+                 run.table("watchlist_alerts"), run.checkpoint("watchlist_alerts"), on_progress=store)
+
+
+def stored_watchlist_alerts(spark: SparkSession, run: RunPaths) -> DataFrame:
+    """All alerts of a run: those that the stream raised and those that backfills added."""
+    stored = spark.read.parquet(run.table("watchlist_alerts")).select(*WATCHLIST_ALERT_COLUMNS)
+    added = run.table("watchlist_alerts_added")
+    return stored.union(spark.read.parquet(added).select(*WATCHLIST_ALERT_COLUMNS)) if is_stored(spark, added) else stored
+
+
+def stream_watchlist_alerts(spark: SparkSession, root: str, run_dir: str | None = None) -> DataFrame:
+    """Watchlist alerts from the stream-stream match under 10-minute watermarks."""
+    run = new_run(spark, "stream_watchlist_alerts", run_dir)
+    match_watchlist(spark, root, run)
     return spark.read.parquet(run.table("watchlist_alerts")).select(*WATCHLIST_ALERT_COLUMNS)
 
 
 def watchlist_late_rows(spark: SparkSession, root: str, run_dir: str | None = None) -> DataFrame:
-    """Rows that the streaming watchlist match dropped as late, by micro-batch, as the stream counted them."""
+    """Rows that the streaming watchlist match dropped as late, by micro-batch, as the stream counted them.
+
+    Covers all runs in ``run_dir``, with the rows that each micro-batch read and those kept in the join state after it.
+    """
     run = new_run(spark, "watchlist_late_rows", run_dir)
-    customers = clean_customer_records(spark, root, run)
-    txns = land_and_clean_transactions(spark, root, run)
-    entries = land_and_clean_watchlist(spark, root, run)
-    query = run_to_table(pipeline.watchlist_alert_stream(spark, txns, entries, customers),
-                         run.table("watchlist_alerts"), run.checkpoint("watchlist_alerts"))
-    counts = [(p.batchId, p.numInputRows, sum(s.numRowsDroppedByWatermark for s in p.stateOperators))
-              for p in query.recentProgress]
-    return spark.createDataFrame(counts, "batch_id bigint, input_rows bigint, late_rows bigint")
+    match_watchlist(spark, root, run)
+    return spark.read.parquet(run.table("watchlist_progress")).orderBy("batch_id")
+
+
+def backfill_watchlist_alerts(spark: SparkSession, run_dir: str) -> DataFrame:
+    """Add the alerts that the streaming match missed, because a row came too late for its watermarks, and return them.
+
+    All stored transactions and entries of the run are matched again in batch.  A second backfill adds nothing.
+    """
+    run = new_run(spark, "watchlist_alerts", run_dir)
+    txns, entries, customers = (spark.read.parquet(run.table(name)) for name in ("transactions", "watchlist", "customers"))
+    missed = missed_alerts(watchlist_alerts(txns, entries, customers), stored_watchlist_alerts(spark, run))
+    path = f"{run.table('watchlist_alerts_added')}/backfill={uuid.uuid4().hex}"
+    missed.write.parquet(path)
+    return spark.read.schema(missed.schema).parquet(path)
 
 
 def stream_deduplicated_transactions(spark: SparkSession, root: str, run_dir: str | None = None) -> DataFrame:

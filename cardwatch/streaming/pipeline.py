@@ -91,18 +91,19 @@ def high_value_alerts(spark: SparkSession, txn_dir: str, customers_dir: str, out
 
 
 def watchlist_alert_stream(spark: SparkSession, txn_dir: str, watchlist_dir: str,
-                           customers_dir: str, delay: str = WATERMARK_DELAY) -> DataFrame:
+                           customers_dir: str, delay: str = WATERMARK_DELAY,
+                           time_bound: str | None = None) -> DataFrame:
     """Stream-stream match of transactions and watchlist entries, either side arriving first.
 
     Both sides carry a watermark; rows behind the (slower side's) watermark
-    are dropped as late.  The match has no time bound, so join state keeps
-    every entry and transaction (see ``time_bound`` in ``watchlist_alerts``
-    for a bounded variant).
+    are dropped as late.  Without ``time_bound`` the join state keeps every entry and
+    transaction for ever.  With it (such as "30 days"), an entry matches only transactions so close to its ``effective_from``, and
+    Spark drops older rows from the state.
     """
     txns = table_stream(spark, txn_dir).withWatermark("transaction_timestamp", delay)
     entries = table_stream(spark, watchlist_dir).withWatermark("effective_from", delay)
     customers = spark.read.parquet(customers_dir)
-    return alerts.watchlist_alerts(txns, entries, customers)
+    return alerts.watchlist_alerts(txns, entries, customers, time_bound=time_bound)
 
 
 def dedup_stream(spark: SparkSession, txn_dir: str, delay: str = WATERMARK_DELAY) -> DataFrame:

@@ -14,8 +14,11 @@ from pyspark.sql.streaming import StreamingQuery
 
 
 def run_to_table(df: DataFrame, path: str, checkpoint: str, partition_by: list[str] | None = None,
-                 query_name: str | None = None) -> StreamingQuery:
-    """Append a stream to a Parquet table until all available input is processed."""
+                 query_name: str | None = None, on_progress: Callable | None = None) -> StreamingQuery:
+    """Append a stream to a Parquet table until all available input is processed.
+
+    ``on_progress`` is called once with the progress of every micro-batch, in order.
+    """
     writer = (df.writeStream.format("parquet").outputMode("append")
               .option("checkpointLocation", checkpoint).trigger(availableNow=True))
     if partition_by:
@@ -23,7 +26,15 @@ def run_to_table(df: DataFrame, path: str, checkpoint: str, partition_by: list[s
     if query_name:
         writer = writer.queryName(query_name)
     query = writer.start(path)
-    query.awaitTermination()
+    if on_progress is None:
+        query.awaitTermination()
+        return query
+    # Spark keeps the progress of the last 100 micro-batches only, so it is gathered while they run.
+    batches, ended = {}, False
+    while not ended:
+        ended = query.awaitTermination(1)
+        batches |= {p.batchId: p for p in query.recentProgress if p.batchId not in batches or p.numInputRows}
+    on_progress([batches[i] for i in sorted(batches)])
     return query
 
 
