@@ -45,6 +45,11 @@ def changed_rows(before: DataFrame, after: DataFrame) -> tuple[int, int]:
     return tuple(net.agg(*(F.coalesce(F.sum(F.greatest(n, F.lit(0))), F.lit(0)) for n in (F.col("_n"), -F.col("_n")))).first())
 
 
+def read_table(spark: SparkSession, base: str, name: str) -> DataFrame:
+    """One of the merged tables under ``base`` as it is now."""
+    return read_parts(spark, f"{base}/{name}", "bucket").drop("bucket")
+
+
 def merge(spark: SparkSession, feed: Dimension, arrived: DataFrame, base: str, run: int, buckets: int = 64) -> list[tuple]:
     """Merge cleaned records into the stored tables under ``base``; returns (table, rows added, rows removed, total rows).
 

@@ -1,4 +1,4 @@
-"""Operational jobs: incremental refresh, retention purge and the full run."""
+"""Operational jobs: retention purge and the full run."""
 
 from __future__ import annotations
 
@@ -7,54 +7,13 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cardwatch.operators import alerts, refresh, reports, scoring, versions
-from cardwatch.operators.reports import DAILY_SUMMARY_COLUMNS
+from cardwatch.operators import reports, scoring, versions
 from cardwatch.plans.inputs import Layers
-from cardwatch.plans.storage import refresh_clustered, refresh_partitioned, refresh_partitions
+from cardwatch.plans.storage import refresh_clustered, refresh_partitioned
 from cardwatch.session import new_run_dir
 from cardwatch.sources.messages import RAW_MESSAGE_COLUMNS
 
 
-def daily_summary_incremental_refresh(spark: SparkSession, root: str, increments: int = 2) -> DataFrame:
-    """Build the stored daily summary through incremental refreshes in arrival order.
-
-    The topic records are replayed in ``increments`` slices of broker time.
-    Each slice is appended to the stored cleaned table, its alerts are
-    computed, and only the days it touches are rewritten.  Returns the stored summary.
-    """
-    layers = Layers(spark, root)
-    base = new_run_dir(spark, "daily_summary_incremental_refresh")
-    txn_path, hv_path, wl_path = f"{base}/transactions", f"{base}/hv", f"{base}/wl"
-    summary_path = f"{base}/daily_summary"
-    all_txns = layers.transactions_with_record
-    ts_us = F.unix_micros("broker_timestamp")
-    probs = [i / increments for i in range(1, increments)]
-    cuts = (all_txns.select(F.percentile_approx(ts_us, probs, 10000).alias("q")).first()["q"]
-            if probs else [])
-    bounds = [None] + list(cuts) + [None]
-    customers = layers.customers
-    watchlist = layers.watchlist
-    for lo, hi in zip(bounds[:-1], bounds[1:]):
-        cond = F.lit(True)
-        if lo is not None:
-            cond = cond & (ts_us > lo)
-        if hi is not None:
-            cond = cond & (ts_us <= hi)
-        new_txns = all_txns.where(cond)
-        new_txns.write.mode("append").parquet(txn_path)
-        new_hv = alerts.high_value_alerts(new_txns, customers, layers.clock)
-        new_wl = alerts.watchlist_alerts(new_txns, watchlist, customers, layers.clock)
-        new_hv.write.mode("append").parquet(hv_path)
-        new_wl.write.mode("append").parquet(wl_path)
-        stored_t, stored_h, stored_w = (spark.read.parquet(p) for p in (txn_path, hv_path, wl_path))
-        touched = refresh.recompute_touched_days(stored_t, stored_h, stored_w,
-                                                 new_txns, new_hv, new_wl)
-        refresh_partitions(touched, summary_path, "transaction_date")
-    return spark.read.parquet(summary_path).select(
-        F.col("transaction_date").cast("date").alias("transaction_date"),
-        *[c for c in DAILY_SUMMARY_COLUMNS if c != "transaction_date"]).orderBy("transaction_date")
-
-
 def purge_raw(raw: DataFrame, as_of, retention: dt.timedelta = dt.timedelta(days=30)) -> DataFrame:
     """Raw records kept by the retention rule: broker time at or after ``as_of - retention``."""
     cutoff = as_of - F.make_dt_interval(F.lit(retention.days), F.lit(0), F.lit(0),

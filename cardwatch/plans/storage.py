@@ -34,7 +34,7 @@ def is_stored(spark: SparkSession, path: str) -> bool:
 
 def write_parts(df: DataFrame, path: str, run: int, part: str) -> None:
     """Store the parts of a table that run number ``run`` recomputed; ``part`` is the column that tells them apart."""
-    df.repartition(part).write.mode("overwrite").partitionBy(part).parquet(f"{path}/run={run}")
+    df.hint("rebalance", part).write.mode("overwrite").partitionBy(part).parquet(f"{path}/run={run}")
 
 
 def read_parts(spark: SparkSession, path: str, part: str, only: Sequence | None = None, before: int | None = None) -> DataFrame:
