@@ -24,8 +24,8 @@ from .batches import with_text_columns
 #: How byte-level BPE vocabularies of this kind cut texts into pre-tokens.
 PRE_TOKEN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\p{White_Space}\p{L}\p{N}]+|\p{White_Space}+(?!\P{White_Space})|\p{White_Space}+"""
 RUN = regex.compile(r"\p{White_Space}*+\P{White_Space}++|\p{White_Space}++")
-#: Runs of text whose ids a task keeps; beyond it, it starts anew.
-KEPT_RUNS = 1_000_000
+#: Bytes of memory for the runs of text whose ids a task keeps; beyond it, it starts anew.  RUN_BYTES is what a run takes besides its letters.
+KEPT_BYTES, RUN_BYTES = 64 << 20, 160
 NO_RANK = np.iinfo(np.int32).max
 
 
@@ -116,7 +116,7 @@ class BytePairs:
 
     def forget(self) -> None:
         self.known: dict[str, int] = defaultdict(count().__next__)
-        self.ids, self.bounds = np.empty(0, np.int32), np.zeros(1, np.int64)
+        self.ids, self.bounds, self.kept = np.empty(0, np.int32), np.zeros(1, np.int64), 0
 
     def runs(self, text: str) -> list[str]:
         """White space and what follows up to the next white space; no pre-token crosses these cuts."""
@@ -130,12 +130,14 @@ class BytePairs:
 
     def encode(self, texts: pa.Array) -> pa.Array:
         """A list of ids for each text; a null text has none."""
-        if len(self.known) > KEPT_RUNS:
+        if self.kept > KEPT_BYTES:
             self.forget()
         before, codes = len(self.known), []
         for text in texts.to_pylist():
             codes.append(np.array([*map(self.known.__getitem__, self.runs(text or ""))], np.int64))
-        self.learn([*islice(self.known, before, None)])
+        new = [*islice(self.known, before, None)]
+        self.learn(new)
+        self.kept += sum(map(len, new)) + RUN_BYTES * len(new)
         code = np.concatenate([*codes, np.empty(0, np.int64)])
         flat, size = ragged(self.ids, self.bounds[code], self.bounds[code + 1] - self.bounds[code])
         total = np.concatenate([[0], np.cumsum(size)])[np.cumsum([0, *map(len, codes)])]
@@ -181,3 +183,15 @@ def decode_ids(docs: DataFrame, tokenizer_file: str) -> DataFrame:
         spec = docs.sparkSession.sparkContext.broadcast(f.read())
     fields = StructType([StructField("decoded", StringType())])
     return with_text_columns(docs, fields, lambda: lambda ids: [vocabulary(spec.value).decode(ids)], column="ids")
+
+
+def round_trip(docs: DataFrame, tokenizer_file: str) -> DataFrame:
+    """Add both ``ids`` and ``decoded``, as the two functions above do, in one step and with one vocabulary in memory."""
+    with open(tokenizer_file, encoding="utf-8") as f:
+        spec = docs.sparkSession.sparkContext.broadcast(f.read())
+
+    def both(texts: pa.Array) -> list:
+        ids = vocabulary(spec.value).encode(texts)
+        return [ids, vocabulary(spec.value).decode(ids)]
+
+    return with_text_columns(docs, StructType([StructField("ids", ArrayType(IntegerType())), StructField("decoded", StringType())]), lambda: both)

@@ -27,8 +27,7 @@ def tokenizer(name: str, folder: str | None = None) -> str:
 def bpe_round_trip(spark: SparkSession, folder: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Token ids of every document and the text they decode to, as counts and digests."""
     path = tokenizer("byte_bpe_50k.json", tokenizer_dir)
-    docs = bpe.decode_ids(bpe.encode_texts(table(spark, folder, "documents").select("doc_id", "text"), path)
-                          .drop("text"), path)
+    docs = bpe.round_trip(table(spark, folder, "documents").select("doc_id", "text"), path)
     return docs.select("doc_id", F.size("ids").cast("long").alias("n_tokens"),
                        F.sha2(F.array_join("ids", ",").cast("binary"), 256).alias("ids_sha256"),
                        F.sha2(F.col("decoded").cast("binary"), 256).alias("decoded_sha256"))
@@ -78,9 +77,14 @@ def quality_grades(spark: SparkSession, folder: str) -> DataFrame:
                         (F.col("at_least")[0] >= 0.5).alias("kept"))
 
 
-def pseudonymised_documents(spark: SparkSession, folder: str, key: str = DEFAULT_KEY) -> DataFrame:
-    """Every document with personal data replaced by pseudonyms under ``key``."""
-    return pseudonyms.pseudonymise(table(spark, folder, "documents").select("doc_id", "text"), key)
+def secret_key(spark: SparkSession) -> str:
+    """The key of all pseudonyms: the session's ``spark.cardwatch.pseudonymKey``, or else a public one that hides nothing from those who know it."""
+    return spark.conf.get("spark.cardwatch.pseudonymKey", DEFAULT_KEY)
+
+
+def pseudonymised_documents(spark: SparkSession, folder: str, key: str | None = None) -> DataFrame:
+    """Every document with personal data replaced by pseudonyms under ``key``, by default the session's."""
+    return pseudonyms.pseudonymise(table(spark, folder, "documents").select("doc_id", "text"), key or secret_key(spark))
 
 
 def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
