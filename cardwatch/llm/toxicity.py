@@ -57,20 +57,20 @@ class ToxicityModel:
         """
         spots = np.flatnonzero(score > 0)
         total = np.concatenate([[0.0], np.cumsum(score)])
-        found: list[tuple[int, int, float, float]] = []  # begin, end, sum before, sum at the end
+        found: list[tuple[int, int, float, float, int]] = []  # begin, end, sum before, sum at the end, nearest one with a lower sum before
         for i in spots.tolist():
-            new = (i, i + 1, float(total[i]), float(total[i + 1]))
-            while found:
-                # The nearest segment that starts from a lower sum; those between can't be joined to.
-                j = len(found) - 1
-                while j >= 0 and found[j][2] >= new[2]:
-                    j -= 1
-                if j < 0 or found[j][3] >= new[3]:
+            begin, low, high, near = i, float(total[i]), float(total[i + 1]), len(found) - 1
+            while True:
+                # Segments passed over here start from higher sums; no later search comes back to them.
+                while near >= 0 and found[near][2] >= low:
+                    near = found[near][4]
+                if near < 0 or found[near][3] >= high:
                     break
-                new = (found[j][0], new[1], found[j][2], new[3])
-                del found[j:]
-            found.append(new)
-        return [(a, b, high - low) for a, b, low, high in found]
+                begin, _, low, _, earlier = found[near]
+                del found[near:]
+                near = earlier
+            found.append((begin, i + 1, low, high, near))
+        return [(a, b, high - low) for a, b, low, high, _ in found]
 
     def chance(self, score: float, n_words: int) -> float:
         return self.rate * n_words * math.exp(-min(self.decay * score, 700))
