@@ -20,20 +20,20 @@ from pyspark.sql.types import IntegerType, StringType, StructField, StructType
 
 from .batches import with_text_columns
 
-ROUNDS = 8
+ROUNDS, BLOCK = 8, 64
 LETTERS, CAPITALS, DIGITS = "abcdefghijklmnopqrstuvwxyz", "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "0123456789"
 HEX, HEX_MIXED = ("0123456789abcdef",), ("abcdef", "ABCDEF", DIGITS)
 FIRST_DAY, LAST_DAY = date(1900, 1, 1).toordinal(), date(2099, 12, 31).toordinal()
 
-HEX_SECRET = re.compile(r"(?<![0-9a-fA-F])(?=[0-9]*[a-fA-F])(?=[a-fA-F]*[0-9])[0-9a-fA-F]{32,128}(?![0-9a-fA-F])")
+HEX_SECRET = re.compile(r"(?<![0-9a-fA-F])(?=[0-9]*[a-fA-F])(?=[a-fA-F]*[0-9])[0-9a-fA-F]{32,}(?![0-9a-fA-F])")
 #: What is replaced.  Patterns are tried in this order at each place.
 PATTERNS = {
-    "email": r"[A-Za-z0-9][A-Za-z0-9._%+-]{0,63}@[A-Za-z0-9-]{1,63}(?:\.[A-Za-z0-9-]{1,63})+",
-    "secret": rf"\bAKIA[0-9A-Z]{{16}}\b|{HEX_SECRET.pattern}|(?<=password=)[^\s]{{4,128}}",
+    "email": r"(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++",
+    "secret": rf"\bAKIA[0-9A-Z]{{16}}\b|{HEX_SECRET.pattern}|(?<=password=)[^\s]{{4,}}",
     "day": r"(?<![\d.-])\d{4}-\d{2}-\d{2}(?![\d-])|(?<![\d/])\d{2}/\d{2}/\d{4}(?![\d/])",
     "address": r"(?<![\d.])(?:\d{1,3}\.){3}\d{1,3}(?![\d]|\.\d)",
     "social": r"(?<![\d-])\d{3}-\d{2}-\d{4}(?![\d-])",
-    "digits": r"(?<![\d-])\d(?:\d|[ -](?!\d\d/)\d){12,47}(?![\d-]|\.\d)",
+    "digits": r"(?<![\d-])\d(?:\d|[ -](?!\d\d/)\d){12,}(?![\d-]|\.\d)",
     "card": r"(?<![\d-])\d(?:[ -]?\d){12,18}(?![\d-])",
     "phone": r"(?<![\d+])(?:\+\d{1,3}[ .-]?)?(?:\(\d{2,4}\)[ .-]?|\d{2,4}[ .-])\d{3,4}[ .-]\d{3,4}(?![\d-])",
 }
@@ -43,6 +43,8 @@ REST = re.compile("|".join(f"(?P<{k}>{v})" for k, v in ({"code": r"\A[ -]\d{3,4}
 #: How card numbers are grouped.
 CARDS = [re.compile(rf"(?<!\d)(?:{x})(?!\d)") for x in (
     r"\d{4}[ -]\d{4}[ -]\d{4}[ -]\d{4}", r"\d{4}[ -]\d{6}[ -]\d{4,5}", r"\d{13,19}", r"\d{4}[ -]\d{4}[ -]\d{4}[ -]\d{4}[ -]\d{3}")]
+#: Digits that are replaced at most until a piece of a run can be undone.
+TRIED_DIGITS = 200_000
 #: Every match of a pattern holds one of these, so texts without them need no closer look.
 HINT = re.compile(r"\d|@|AKIA|password=")
 
@@ -65,7 +67,12 @@ def permute(value: int, size: int, key: bytes, back: bool = False) -> int:
 
 
 def respell(text: str, key: bytes, back: bool = False, alphabets: tuple[str, ...] = (LETTERS, CAPITALS, DIGITS)) -> str:
-    """Permute letters and digits together, each within its alphabet; other characters stay."""
+    """Permute letters and digits together, each within its alphabet; other characters stay.
+
+    Longer texts are permuted in blocks of 64 characters.
+    """
+    if len(text) > BLOCK:
+        return "".join(respell(text[i:i + BLOCK], key, back, alphabets) for i in range(0, len(text), BLOCK))
     sets = [next((s for s in alphabets if c in s), None) for c in text]
     value, size = 0, 1
     for c, s in zip(text, sets):
@@ -118,33 +125,49 @@ def card_places(text: str) -> list[tuple[int, int]]:
 
 
 def run_of_digits(text: str, key: bytes, back: bool) -> tuple[str, int]:
-    """Replace each card in a run of digits as if it stood alone, and other values between them.
+    """Replace each card in a run of digits as if it stood alone, and other values between them."""
+    out, at, done = [], 0, 0
+    for begin, end in [*card_places(text), (len(text), len(text))]:
+        new, n = up_to_card(text[at:end], begin - at, key, back)
+        out.append(new)
+        at, done = end, done + n
+    return "".join(out), done
+
 
-    If the new digits happen to read as other cards, all are replaced once more, so that the run
+def up_to_card(text: str, begin: int, key: bytes, back: bool) -> tuple[str, int]:
+    """Replace the values of a piece of a run that has one card, from ``begin`` to its end, or none.
+
+    If the new digits happen to read as other cards, all are replaced once more, so that the piece
     can be undone.  Only a card right after another group of four digits can so get another pseudonym.
+    Pieces of several hundred digits without any card are hidden too, but can't always be undone.
     """
-    places = card_places(text)
-    while True:
-        out, at, done = [], 0, len(places)
-        for begin, end in [*places, (len(text), len(text))]:
-            rest, n = replace_matches(REST, text[at:begin], key, back)
-            out += [rest, pseudonym("card", text[begin:end], key, back) if end > begin else ""]
-            at, done = end, done + n
-        text = "".join(out)
+    places = [(begin, len(text))] if begin < len(text) else []
+    for _ in range(1 + TRIED_DIGITS // max(len(text), 1)):
+        rest, done = replace_matches(REST, text[:begin], key, back)
+        text = rest + (pseudonym("card", text[begin:], key, back) if places else "")
         if card_places(text) == places:
-            return text, done
+            break
+    return text, done + len(places)
 
 
 def day(text: str, key: bytes, back: bool) -> str | None:
+    """A date's pseudonym in the same spelling.  Slashed dates have the day first, or the month if only that gives a date."""
     parts = [int(x) for x in re.split("[-/]", text)]
+    month_first = text[4] != "-" and parts[1] > 12
+    year, month, of_month = parts if text[4] == "-" else (parts[2], parts[0], parts[1]) if month_first else parts[::-1]
     try:
-        at = date(*(parts if text[4] == "-" else parts[::-1])).toordinal()
+        at = date(year, month, of_month).toordinal()
     except ValueError:
         return None
     if not FIRST_DAY <= at <= LAST_DAY:
         return None
-    new = date.fromordinal(FIRST_DAY + permute(at - FIRST_DAY, LAST_DAY - FIRST_DAY + 1, key, back))
-    return new.isoformat() if text[4] == "-" else f"{new.day:02d}/{new.month:02d}/{new.year}"
+    while True:
+        at = FIRST_DAY + permute(at - FIRST_DAY, LAST_DAY - FIRST_DAY + 1, key, back)
+        new = date.fromordinal(at)
+        if not month_first:
+            return new.isoformat() if text[4] == "-" else f"{new.day:02d}/{new.month:02d}/{new.year}"
+        if new.day > 12:  # or it would read as another date
+            return f"{new.month:02d}/{new.day:02d}/{new.year}"
 
 
 def address(text: str, key: bytes, back: bool) -> str | None:
