@@ -54,8 +54,8 @@ def drop_benchmark_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def hide_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace personal data by pseudonyms."""
-    return as_before(pseudonyms.pseudonymise(unnamed(docs), jobs.DEFAULT_KEY), docs)
+    """Replace personal data by pseudonyms under the session's key."""
+    return as_before(pseudonyms.pseudonymise(unnamed(docs), jobs.secret_key(spark)), docs)
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
