@@ -46,7 +46,7 @@ def land_and_clean_transactions(spark: SparkSession, root: str, run: RunPaths) -
     pipeline.ingest_messages(spark, table_path(root, "card_messages"), run.table("raw_transactions"),
                              run.checkpoint("raw_transactions"))
     pipeline.clean_transactions(spark, run.table("raw_transactions"), run.table("transactions"),
-                                run.checkpoint("transactions"))
+                                run.checkpoint("transactions"), run.table("quality_counts"))
     return run.table("transactions")
 
 
@@ -54,13 +54,13 @@ def land_and_clean_watchlist(spark: SparkSession, root: str, run: RunPaths) -> s
     pipeline.ingest_watchlist(spark, table_path(root, "watchlist_drops"), run.table("raw_watchlist"),
                               run.checkpoint("raw_watchlist"))
     pipeline.clean_watchlist(spark, run.table("raw_watchlist"), run.table("watchlist"),
-                             run.checkpoint("watchlist"))
+                             run.checkpoint("watchlist"), run.table("quality_counts"))
     return run.table("watchlist")
 
 
 def clean_customer_records(spark: SparkSession, root: str, run: RunPaths) -> str:
     pipeline.clean_customers(spark, table_path(root, "cardholders"), run.table("customers"),
-                             run.checkpoint("customers"))
+                             run.checkpoint("customers"), run.table("quality_counts"))
     return run.table("customers")
 
 
@@ -153,11 +153,20 @@ def stream_transaction_scores(spark: SparkSession, root: str, run_dir: str | Non
     customers = clean_customer_records(spark, root, run)
     txns = land_and_clean_transactions(spark, root, run)
     merchants = spark.read.parquet(table_path(root, "merchants"))
-    scored = pipeline.score_stream(spark, txns, customers, merchants)
-    run_to_table(scored, run.table("scores"), run.checkpoint("scores"))
+    pipeline.score_transactions(spark, txns, customers, merchants, run.table("scores"), run.table("score_state"), run.checkpoint("scores"))
     return spark.read.parquet(run.table("scores")).select(*PAYLOAD_COLUMNS, "fraud_score", "fraud_reason")
 
 
+def stream_quality_metrics(spark: SparkSession, root: str, run_dir: str | None = None) -> DataFrame:
+    """Rows that failed each quality rule of the three cleaned streams, summed over all micro-batches of the run."""
+    run = new_run(spark, "stream_quality_metrics", run_dir)
+    clean_customer_records(spark, root, run)
+    land_and_clean_transactions(spark, root, run)
+    land_and_clean_watchlist(spark, root, run)
+    return spark.read.parquet(run.table("quality_counts")).groupBy("table_name", "rule", "action").agg(
+        F.sum("checked_rows").alias("checked_rows"), F.sum("failed_rows").alias("failed_rows"))
+
+
 def _alert_tables(spark: SparkSession, root: str, run: RunPaths) -> tuple[str, str]:
     from cardwatch.plans import alert_jobs
     hv, wl = run.table("high_value_alerts"), run.table("watchlist_alerts")

@@ -10,22 +10,19 @@ appends to a checkpointed table:
 * cleaned transactions + cleaned watchlist -> watchlist alerts (stream-stream
   join under event-time watermarks)
 * cleaned transactions -> deduplicated transactions (within the watermark)
-* cleaned transactions -> scored transactions (per-customer state)
+* cleaned transactions -> scored transactions (each customer's last few as state)
 * alert tables -> notification outbox (idempotent per micro-batch)
 """
 
 from __future__ import annotations
 
-import datetime as dt
-
-import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupStateTimeout
 
 from cardwatch.operators import alerts, cleaning, notify, scoring, versions
-from cardwatch.operators.quality import TRANSACTION_RULES, failure_counts
+from cardwatch.operators.quality import CUSTOMER_RULES, TRANSACTION_RULES, WATCHLIST_RULES, Rule, failure_counts, keep_valid
 from cardwatch.operators.scoring import RuleSettings
+from cardwatch.plans.storage import is_stored, read_parts, write_parts
 from cardwatch.schemas import MESSAGE_SCHEMA, PAYLOAD_COLUMNS, WATCHLIST_DROP_SCHEMA
 from cardwatch.sources.messages import land_messages
 from cardwatch.sources.watchlist_files import land_watchlist_files
@@ -44,15 +41,28 @@ def ingest_messages(spark: SparkSession, records: str, raw_dir: str, checkpoint:
     run_to_table(land_messages(reader.parquet(source)), raw_dir, checkpoint)
 
 
-def clean_transactions(spark: SparkSession, raw_dir: str, out_dir: str, checkpoint: str,
+QUALITY_COUNTS = "table_name string, batch_id bigint, rule string, action string, checked_rows bigint, failed_rows bigint"
+
+
+def keep_valid_and_count(conformed: DataFrame, rules: list[Rule], name: str, out_dir: str, checkpoint: str, counts_dir: str) -> None:
+    """Append the rows that pass all drop rules, and store for every micro-batch how many rows failed each rule."""
+    spark = conformed.sparkSession
+
+    def store(batches: list) -> None:
+        found = [(p.batchId, p.observedMetrics[name]) for p in batches if p.numInputRows and name in p.observedMetrics]
+        rows = [(name, batch, r.name, r.action, counts["checked_rows"], counts[r.name]) for batch, counts in found for r in rules]
+        if rows:
+            spark.createDataFrame(rows, QUALITY_COUNTS).coalesce(1).write.mode("append").parquet(counts_dir)
+
+    observed = conformed.observe(name, F.count(F.lit(1)).alias("checked_rows"), *failure_counts(rules))
+    run_to_table(keep_valid(observed, rules), out_dir, checkpoint, on_progress=store)
+
+
+def clean_transactions(spark: SparkSession, raw_dir: str, out_dir: str, checkpoint: str, counts_dir: str,
                        keep_record: bool = True) -> None:
-    """Parse the raw stream, count rule failures per micro-batch (``observe``) and append the kept rows."""
-    raw = table_stream(spark, raw_dir)
-    parsed = cleaning.parse_transactions(raw, keep_record=keep_record)
-    observed = parsed.observe("transaction_quality", F.count(F.lit(1)).alias("checked_rows"),
-                              *failure_counts(TRANSACTION_RULES))
-    kept = cleaning.keep_valid(observed, TRANSACTION_RULES)
-    run_to_table(kept, out_dir, checkpoint)
+    """Parse the raw stream and append the valid transactions."""
+    parsed = cleaning.parse_transactions(table_stream(spark, raw_dir), keep_record=keep_record)
+    keep_valid_and_count(parsed, TRANSACTION_RULES, "transactions", out_dir, checkpoint, counts_dir)
 
 
 def ingest_watchlist(spark: SparkSession, drops: str, raw_dir: str, checkpoint: str) -> None:
@@ -62,14 +72,16 @@ def ingest_watchlist(spark: SparkSession, drops: str, raw_dir: str, checkpoint:
     run_to_table(land_watchlist_files(listing), raw_dir, checkpoint)
 
 
-def clean_watchlist(spark: SparkSession, raw_dir: str, out_dir: str, checkpoint: str) -> None:
-    run_to_table(cleaning.clean_watchlist(table_stream(spark, raw_dir)), out_dir, checkpoint)
+def clean_watchlist(spark: SparkSession, raw_dir: str, out_dir: str, checkpoint: str, counts_dir: str) -> None:
+    """Conform landed watchlist entries as a stream and append the valid ones."""
+    conformed = cleaning.conform_watchlist(table_stream(spark, raw_dir))
+    keep_valid_and_count(conformed, WATCHLIST_RULES, "watchlist", out_dir, checkpoint, counts_dir)
 
 
-def clean_customers(spark: SparkSession, raw_records: str, out_dir: str, checkpoint: str) -> None:
+def clean_customers(spark: SparkSession, raw_records: str, out_dir: str, checkpoint: str, counts_dir: str) -> None:
     """Conform raw customer records as a stream and append the valid ones."""
-    raw = table_stream(spark, raw_records)
-    run_to_table(cleaning.clean_customers(raw), out_dir, checkpoint)
+    conformed = cleaning.conform_customers(table_stream(spark, raw_records))
+    keep_valid_and_count(conformed, CUSTOMER_RULES, "customers", out_dir, checkpoint, counts_dir)
 
 
 def high_value_alerts(spark: SparkSession, txn_dir: str, customers_dir: str, out_dir: str,
@@ -115,67 +127,42 @@ def dedup_stream(spark: SparkSession, txn_dir: str, delay: str = WATERMARK_DELAY
 
 # --- stateful scoring -----------------------------------------------------------------------
 
-HISTORY_OUTPUT = ("transaction_id string, customer_id string, card_number string, merchant_id string, "
-                  "merchant_name string, merchant_category string, amount double, currency string, "
-                  "transaction_type string, payment_channel string, device_id string, city string, "
-                  "country string, transaction_timestamp timestamp, is_international boolean, "
-                  "status string, previous_city string, previous_timestamp timestamp, "
-                  "gap_seconds double, earlier_in_30s bigint, earlier_in_60s bigint")
-HISTORY_STATE = "last_city string, last_ts timestamp, last_id string, recent_ts array<timestamp>"
+#: Customers are kept in so many parts, of which a micro-batch rewrites those that it touches.
+STATE_BUCKETS = 64
+STATE_COLUMNS = ["customer_id", "transaction_id", "transaction_timestamp", "city"]
 
 
-def _history_state_fn(horizon: dt.timedelta):
-    """Per-customer history update for ``applyInPandasWithState``.
+def latest_transactions(txns: DataFrame, n: int) -> DataFrame:
+    """The last ``n`` transactions of each customer, with what later ones need to know of them."""
+    latest = Window.partitionBy("bucket", "customer_id").orderBy(F.desc("transaction_timestamp"), F.desc("transaction_id"))
+    return txns.withColumn("_rank", F.row_number().over(latest)).where(F.col("_rank") <= n).select(*STATE_COLUMNS, "bucket")
 
-    State: the last transaction's city, time and id, and the times of the
-    customer's transactions within ``horizon`` of the last one.  Rows of a
-    micro-batch are sorted by (time, id) across all Arrow chunks first.
-    """
-    def update(key, pdfs, state):
-        frames = [p for p in pdfs]
-        pdf = pd.concat(frames, ignore_index=True).sort_values(
-            ["transaction_timestamp", "transaction_id"], kind="mergesort")
-        if state.exists:
-            last_city, last_ts, _last_id, recent = state.get
-            recent = list(recent or [])
-        else:
-            last_city, last_ts, recent = None, None, []
-        prev_city, prev_ts, gaps, e30, e60 = [], [], [], [], []
-        for ts, city in zip(pdf["transaction_timestamp"], pdf["city"]):
-            ts = pd.Timestamp(ts)
-            prev_city.append(last_city)
-            prev_ts.append(last_ts)
-            gaps.append((ts - pd.Timestamp(last_ts)).total_seconds() if last_ts is not None else None)
-            e30.append(sum(1 for r in recent if pd.Timestamp(r) >= ts - pd.Timedelta(seconds=30)))
-            e60.append(sum(1 for r in recent if pd.Timestamp(r) >= ts - pd.Timedelta(seconds=60)))
-            recent = [r for r in recent if pd.Timestamp(r) >= ts - horizon] + [ts]
-            last_city, last_ts = city, ts
-        pdf = pdf.assign(previous_city=prev_city, previous_timestamp=prev_ts, gap_seconds=gaps,
-                         earlier_in_30s=e30, earlier_in_60s=e60)
-        state.update((last_city, last_ts, None if pdf.empty else pdf["transaction_id"].iloc[-1],
-                      [pd.Timestamp(r).to_pydatetime() for r in recent]))
-        yield pdf[[c.split(" ")[0] for c in HISTORY_OUTPUT.split(", ")]]
-    return update
-
-
-def score_stream(spark: SparkSession, txn_dir: str, customers_dir: str, merchants: DataFrame,
-                 settings: RuleSettings = RuleSettings()) -> DataFrame:
-    """Score transactions as they arrive, keeping per-customer history as state.
-
-    Only the history lookup runs in Python; the rule and score columns are
-    the same expressions as the batch scorer.  Equality with batch scores
-    holds for input ordered by event time across micro-batches.
+
+def score_transactions(spark: SparkSession, txn_dir: str, customers_dir: str, merchants: DataFrame, out_dir: str,
+                       state_dir: str, checkpoint: str, settings: RuleSettings = RuleSettings()) -> None:
+    """Score transactions as they arrive, with each customer's last few transactions as state.
+
+    A micro-batch is scored like a batch, together with the stored transactions of its customers, so a customer with many rows is
+    spread over tasks.  Scores equal batch scores if no transaction comes after a later one
+    of its customer in an earlier micro-batch.  A replayed micro-batch replaces its own output.
     """
-    horizon = dt.timedelta(seconds=settings.horizon_seconds)
-    txns = table_stream(spark, txn_dir).select(*PAYLOAD_COLUMNS)
-    hist = txns.groupBy("customer_id").applyInPandasWithState(
-        _history_state_fn(horizon), HISTORY_OUTPUT, HISTORY_STATE, "append", GroupStateTimeout.NoTimeout)
-    current = versions.customers_current(spark.read.parquet(customers_dir))
-    k = current.select("customer_id", "trusted_device_id", F.lit(True).alias("_customer_known"))
-    m = merchants.select("merchant_id", "merchant_risk", "is_blacklisted")
-    ctx = hist.join(k, "customer_id", "left").join(m, "merchant_id", "left")
-    flags = ctx.select(*PAYLOAD_COLUMNS, *scoring.rule_outcomes(ctx, settings))
-    return flags.select(*PAYLOAD_COLUMNS, *scoring.score_columns(settings))
+    needed = max(settings.velocity_min_earlier, settings.card_testing_min_earlier, 1)
+    bucket = F.pmod(F.hash("customer_id"), F.lit(STATE_BUCKETS)).alias("bucket")
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        session = batch.sparkSession
+        new = batch.select(*PAYLOAD_COLUMNS, bucket, F.lit(True).alias("_new"))
+        known = new
+        if is_stored(session, state_dir):
+            touched = [r.bucket for r in new.select("bucket").distinct().collect()]
+            known = new.unionByName(read_parts(session, state_dir, "bucket", touched, before=batch_id), allowMissingColumns=True)
+        current = versions.customers_current(session.read.parquet(customers_dir))
+        context = scoring.scoring_context(known, current, merchants, settings).where("_new")
+        flags = context.select(*PAYLOAD_COLUMNS, *scoring.rule_outcomes(context, settings))
+        flags.select(*PAYLOAD_COLUMNS, *scoring.score_columns(settings)).write.mode("overwrite").parquet(f"{out_dir}/batch_id={batch_id}")
+        write_parts(latest_transactions(known, needed), state_dir, batch_id, "bucket")
+
+    run_foreach_batch(table_stream(spark, txn_dir), handle, checkpoint)
 
 
 # --- notifications ---------------------------------------------------------------------------

@@ -31,10 +31,12 @@ def run_to_table(df: DataFrame, path: str, checkpoint: str, partition_by: list[s
         return query
     # Spark keeps the progress of the last 100 micro-batches only, so it is gathered while they run.
     batches, ended = {}, False
-    while not ended:
-        ended = query.awaitTermination(1)
-        batches |= {p.batchId: p for p in query.recentProgress if p.batchId not in batches or p.numInputRows}
-    on_progress([batches[i] for i in sorted(batches)])
+    try:
+        while not ended:
+            ended = query.awaitTermination(1)
+            batches |= {p.batchId: p for p in query.recentProgress if p.batchId not in batches or p.numInputRows}
+    finally:
+        on_progress([batches[i] for i in sorted(batches)])
     return query
 
 

@@ -10,11 +10,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from cardwatch.operators import alerts, cleaning, reports, versions
-from cardwatch.plans import csv_export, daily_refresh, dimension_merge
+from cardwatch.plans import csv_export, daily_refresh, dimension_merge, layer_jobs, scoring_jobs
 from cardwatch.sources.watchlist_files import land_watchlist_files
 from cardwatch.sources.watchlist_schema import load_watchlist_files
 from cardwatch.streaming import jobs, ledger
 from tests import rows
+from tests.conftest import data_dir
 
 
 def same_rows(a, b):
@@ -153,3 +154,29 @@ def test_the_ledger_records_what_each_run_added(spark, tmp_path, inputs):
     added = {(r.run_number, r.table_name): r.rows_added for r in found}
     assert [[added[run, name] for name in ledger.RUN_TABLES] for run in (1, 2, 3)] == [[2, 1, 1, 1, 1, 1], [1, 1, 0, 0, 1, 2], [0] * 6]
     assert [r.total_rows for r in found if r.run_number == 3 and r.table_name == "high_value_alerts"] == [3]
+
+
+def test_streamed_scores_equal_batch_scores(spark, tmp_path, inputs):
+    merchants = rows.merchants(spark, [("MER1", "Shop", "Grocery", "Pune", "IN", "LOW", False)])
+    merchants.write.parquet(f"{inputs}/merchants.parquet")
+    rng, second = random.Random(7), 0
+    for run in range(4):
+        part = []
+        for _ in range(25):
+            second += rng.choice([1, 1, 1, 1, 2, 4, 70, 1500])
+            part.append(rows.payload(f"T{second:06}", customer=rng.choice(["CUST1", "CUST1", "CUST2"]), seconds=second,
+                                     amount=rng.choice([7.0, 200_000.0]), city=rng.choice(["Delhi", "London"])))
+        deliver(spark, inputs, part, [""], run * 100)
+        found = jobs.stream_transaction_scores(spark, inputs, f"{tmp_path}/run")
+    expected = scoring_jobs.score_transactions(spark, inputs)
+    assert found.count() == 100 and same_rows(found, expected.select(*found.columns))
+    assert {"VELOCITY_FRAUD", "IMPOSSIBLE_TRAVEL"} <= {r.fraud_reason for r in found.where("amount < 100").collect()}
+
+
+def test_stored_quality_counts_equal_the_metrics(spark, tmp_path):
+    folder = data_dir("sf0.001")
+    stored = jobs.stream_quality_metrics(spark, folder, f"{tmp_path}/run")
+    assert same_rows(stored, jobs.stream_quality_metrics(spark, folder, f"{tmp_path}/run"))
+    for name, metrics in (("transactions", layer_jobs.transaction_quality_metrics), ("watchlist", layer_jobs.watchlist_quality_metrics),
+                          ("customers", layer_jobs.customer_quality_metrics)):
+        assert same_rows(metrics(spark, folder), stored.where(F.col("table_name") == name).drop("table_name"))
