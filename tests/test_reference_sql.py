@@ -32,6 +32,10 @@ QUERIES = {
     "customer_risk_profile": report_jobs.customer_risk_profile,
     "watchlist_entry_hits": review_jobs.watchlist_entry_hits,
     "common_purchase_points": review_jobs.common_purchase_points,
+    "unchecked_transactions": review_jobs.unchecked_transactions,
+    "alert_cases": review_jobs.alert_cases,
+    "payload_field_census": layer_jobs.payload_field_census,
+    "watchlist_schema_inference": layer_jobs.watchlist_schema_inference,
     "watchlist_high_water_mark": export_jobs.watchlist_high_water_mark,
 }
 
