@@ -24,8 +24,8 @@ from .batches import with_text_columns
 from .words import BASE, U, mix, split_words
 
 SAMPLES = 128
-#: Hexadecimal digits of each sample in a fingerprint.
-DIGITS = 4
+#: Each sample leaves one of so many marks, written as two hexadecimal digits; 00 stands for a text without words.
+MARKS = 255
 
 
 def uniform(first: int, n: int) -> np.ndarray:
@@ -69,10 +69,10 @@ def fingerprint_texts(*columns: pa.Array) -> list[list[str]]:
         hashes, log_weights = hashes[kept], np.log(weights[kept]).astype(np.float32)
         for sample in range(SAMPLES):
             lowest[sample, text[begins]] = np.minimum.reduceat(ranks(hashes, log_weights, sample).take(place), begins)
-    marks = mix(lowest.view(np.uint32).astype(U)) % U(16 ** DIGITS - 1) + U(1)
+    marks = mix(lowest.view(np.uint32).astype(U)) % U(MARKS) + U(1)
     marks[:, np.diff(found.bounds) == 0] = 0
-    data = np.ascontiguousarray(marks.T.astype(">u2")).tobytes().hex()
-    width = SAMPLES * DIGITS
+    data = np.ascontiguousarray(marks.T.astype(np.uint8)).tobytes().hex()
+    width = 2 * SAMPLES
     made = [data[i:i + width] for i in range(0, len(data), width)]
     return [made[i:i + len(columns[0])] for i in range(0, len(made), len(columns[0]))] or [[] for _ in columns]
 
@@ -92,8 +92,19 @@ def add_fingerprints(docs: DataFrame, columns: dict[str, str] | None = None) ->
 
 
 def likeness(a: str | Column, b: str | Column) -> Column:
-    """Share of equal samples of two fingerprints, from 0 to 1; null if one is null."""
+    """The similarity that two fingerprints tell, from 0 to 1; null if one is null.
+
+    It is the share of equal marks, less those that different words have in common by chance.
+    """
     a, b = (F.col(x) if isinstance(x, str) else x for x in (a, b))
-    starts = F.sequence(F.lit(1), F.lit(SAMPLES * DIGITS), F.lit(DIGITS))
-    equal = F.filter(starts, lambda i: F.substr(a, i, F.lit(DIGITS)) == F.substr(b, i, F.lit(DIGITS)))
-    return F.when(a == b, 1.0).when(a != b, F.size(equal) / SAMPLES)
+    def eight_marks(x: Column, i: Column) -> Column:
+        return F.conv(F.substr(x, i, F.lit(16)), 16, -10).cast("long")
+
+    # Marks are compared eight at a time; the lowest bit of each then gathers all bits that differ.
+    starts = F.sequence(F.lit(1), F.lit(2 * SAMPLES), F.lit(16))
+    bits = F.transform(starts, lambda i: eight_marks(a, i).bitwiseXOR(eight_marks(b, i)))
+    for n in (4, 2, 1):
+        bits = F.transform(bits, lambda x: x.bitwiseOR(F.shiftrightunsigned(x, n)))
+    different = F.reduce(bits, F.lit(0), lambda n, x: n + F.bit_count(x.bitwiseAND(F.lit(0x0101010101010101))))
+    equal = SAMPLES - different
+    return F.when(a == b, 1.0).when(a != b, F.greatest(F.lit(0.0), (equal / SAMPLES * MARKS - 1) / (MARKS - 1)))

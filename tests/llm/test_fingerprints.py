@@ -41,6 +41,6 @@ def test_odd_texts(spark):
     rows = add_fingerprints(spark.createDataFrame([(i, t) for i, t in enumerate(texts * 2)], "doc_id int, text string")).orderBy("doc_id").collect()
     found = [r.fingerprint for r in rows]
     assert found[:len(texts)] == found[len(texts):]
-    assert found[0] == found[1] == found[2] == "0" * 4 * SAMPLES
+    assert found[0] == found[1] == found[2] == "00" * SAMPLES
     assert found[4] == found[5] and len({*found}) == len(texts) - 3
     assert add_fingerprints(spark.createDataFrame([], "text string")).count() == 0
