@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 
@@ -118,28 +118,32 @@ class ByteTagger:
                 [min(float(s), 1.0) if k else 0.0 for s, k in zip(score, known)])
 
 
-def fit(docs: DataFrame, per_language: int = 400, excerpt: int = 6 * STEPS) -> ByteTagger | None:
-    """Train on excerpts of at most ``per_language`` documents of each language, none held out; None without any.
+def spread_pieces(text: Column, most: int) -> Column:
+    """Pieces of ``STEPS`` characters from begin to end of a text: all of them, or ``most`` at equal distances."""
+    number = F.least(F.ceil(F.length(text) / STEPS), F.lit(most))
+    return F.transform(F.sequence(F.lit(0), number - 1),
+                       lambda i: F.substr(text, F.floor(i * F.length(text) / number).cast("int") + 1, F.lit(STEPS)))
 
-    Documents without text or language are left out.  Excerpts begin at places
-    that depend on the document's id.
+
+def fit(docs: DataFrame, per_language: int = 400, per_text: int = 64) -> ByteTagger | None:
+    """Train on at most ``per_language`` documents of each language, none held out; None without any.
+
+    Documents without id, text or language are left out.  The ids are chosen first, by their hashes, so no text is
+    shuffled.  The training pieces come from the whole texts, at most ``per_text`` from each.
     """
-    start = F.pmod(F.xxhash64("doc_id"), F.greatest(F.length("text") - excerpt, F.lit(1))) + 1
-    rows = (docs.where(F.col("lang").isNotNull() & (F.length("text") > 0) & F.col("doc_id").isNotNull() & ~held_out())
-            .select("lang", F.xxhash64("doc_id").alias("order"), F.col("text").substr(start.cast("int"), F.lit(excerpt)).alias("text"))
-            .withColumn("nth", F.row_number().over(Window.partitionBy("lang").orderBy("order", "text")))
-            .where(F.col("nth") <= per_language).orderBy("lang", "nth").collect())
+    known = docs.where(F.col("lang").isNotNull() & (F.col("text") != "") & F.col("doc_id").isNotNull() & ~held_out())
+    order = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
+    chosen = (known.select("lang", "doc_id").withColumn("nth", F.row_number().over(order))
+              .where(F.col("nth") <= per_language))
+    rows = (known.join(F.broadcast(chosen), ["lang", "doc_id"])
+            .select("lang", "nth", F.posexplode(spread_pieces(F.col("text"), per_text)).alias("place", "text"))
+            .orderBy("lang", "nth", "place", "text").collect())
     if not rows:
         return None
     languages = sorted({r.lang for r in rows})
-    pieces, labels = [], []
-    for r in rows:
-        data = _lower.astype(np.uint8)[np.frombuffer(r.text.encode(), np.uint8)]
-        data = np.pad(data, (0, -len(data) % STEPS)).reshape(-1, STEPS)
-        pieces.append(data)
-        labels += [languages.index(r.lang)] * len(data)
+    pieces = np.frombuffer(b"".join(r.text.encode()[:STEPS].ljust(STEPS, b"\0") for r in rows), np.uint8).reshape(-1, STEPS)
     tagger = ByteTagger(languages)
-    tagger.train(np.concatenate(pieces), np.array(labels))
+    tagger.train(_lower.astype(np.uint8)[pieces], np.array([languages.index(r.lang) for r in rows]))
     return tagger
 
 

@@ -61,14 +61,14 @@ def fit(docs: DataFrame, labels: DataFrame, grade: str | Column, rows: int = 300
         shrink: float = 1e-4) -> QualityModel:
     """Fit on at most ``rows`` rated documents that are not held out; grades are whole numbers from 0.
 
-    Without ratings, or with a single grade, all texts get that grade's side of a flat model.
+    Without ratings, or if all are 0, every text gets grade 0.
     """
     sample = labelled_sample(docs, labels, grade, rows)
     got = with_text_columns(sample, StructType([StructField("shares", ArrayType(FloatType()))]), lambda: histogram) \
         .select("shares", "label").toArrow()
     y = np.array(got["label"].to_pylist(), np.int64)
     if not len(y) or y.max() == 0:
-        return QualityModel(np.zeros(BUCKETS), np.array([0.0]))
+        return QualityModel(np.zeros(BUCKETS), np.array([np.inf]))
     x = np.stack(got["shares"].to_numpy()).astype(np.float64)
     scale = x.std(axis=0) + 1e-4
     x = x / scale
