@@ -94,8 +94,8 @@ def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
 
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     """Counts, repetition and distance from ordinary prose of every document, and whether it is kept."""
-    found = quality_rules.measure_quality(table(spark, folder, "documents").select("doc_id", "text"))
-    return found.drop("text")
+    docs = table(spark, folder, "documents").select("doc_id", "text", "lang")
+    return quality_rules.measure_quality(docs, quality_rules.learn_references(docs)).drop("text", "lang")
 
 
 def license_notices(spark: SparkSession, folder: str) -> DataFrame:

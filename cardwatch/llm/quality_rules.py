@@ -1,38 +1,33 @@
 """Quality rules for prose: length, repetition, and distance from how a language's texts look.
 
-Two histograms of a document, of character classes and of common words by language,
-are compared with those of ordinary prose by Jensen-Shannon distance.  All of it is
-column expressions over one row; nothing is shuffled.
+Two histograms of a document are compared with those of all documents of a language by Jensen-Shannon
+distance: the shares of the language's most common words, and those of character classes.
+All of it is column expressions and aggregates.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable
+from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 WORD = r"[^\x20\x09-\x0D]+"
-SPACE = r"[\x20\x09-\x0D]+"
 WINDOW = 8
 LEAST_WORDS = 20
 #: Documents with fewer words are too short for their histograms to mean anything.
 LEAST_WORDS_TO_COMPARE = 50
 FARTHEST_CHARACTERS, FARTHEST_WORDS = 0.25, 0.3
+#: Capitals, digits, sentence marks and other symbols; beside them white space is counted, and the rest are other letters.
+CHARACTER_CLASSES = [r"\p{Lu}+", r"\p{Nd}+", r"[.,;:?!'\"()\-]+", r"[^\p{L}\p{M}\p{Nd}\x20\x09-\x0D.,;:?!'\"()\-]+"]
 
-#: Frequent function words of each language.
-COMMON_WORDS = {
-    "en": "the of and to in a is that for it with as was on are by this be at from or an".split(),
-    "fr": "le la les de des du et un une est en que qui dans pour pas sur au par plus".split(),
-    "es": "el la los las de del y que en un una es por con para se no al lo su".split(),
-    "de": "der die das und in den von zu mit sich des auf ist im dem nicht ein eine als für".split(),
-}
-#: Shares of capitals, digits, white space, sentence marks, other symbols; the rest are other letters.
-PROSE_CHARACTERS = {"en": [0.03, 0.01, 0.17, 0.03, 0.005], "fr": [0.03, 0.01, 0.17, 0.03, 0.005],
-                    "es": [0.03, 0.01, 0.17, 0.03, 0.005], "de": [0.05, 0.01, 0.15, 0.03, 0.005]}
-CHARACTER_CLASSES = [r"\p{Lu}+", r"\p{Nd}+", SPACE, r"[.,;:?!'\"()\-]+", r"[^\p{L}\p{M}\p{Nd}\x20\x09-\x0D.,;:?!'\"()\-]+"]
-#: Share of a text's words that are among its language's common ones.
-COMMON_SHARE = 0.25
+
+class Reference(NamedTuple):
+    """How the texts of a language look: the shares of its most common words, and of character classes."""
+    words: dict[str, float]
+    characters: list[float]
 
 
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
@@ -45,10 +40,6 @@ def count_of(text: Column, pattern: str) -> Column:
     return F.length(text) - F.length(F.regexp_replace(text, pattern, ""))
 
 
-def one_of(words: list[str]) -> Callable[[Column], Column]:
-    return lambda w: w.isin(words)
-
-
 def words_in_repeated_windows(words: Column) -> Column:
     """How many words lie in a run of eight that occurs at least twice."""
     def covered(windows: Column) -> Column:
@@ -68,58 +59,130 @@ def words_in_repeated_windows(words: Column) -> Column:
     return F.when(F.size(words) > WINDOW, let(F.transform(words, lambda w: F.xxhash64(w)), of)).otherwise(F.lit(0).cast("long"))
 
 
-def distance(shares: list[Column], reference: list[float]) -> Column:
-    """Jensen-Shannon distance (0 to 1) between two lists of shares."""
-    total = F.lit(0.0)
-    for p, q in zip(shares, reference):
-        middle = (p + q) / 2
-        total = total + F.when(p > 0, p * F.log2(p / middle)).otherwise(0.0) + (q * F.log2(F.lit(q) / middle) if q else 0.0)
-    return F.sqrt(F.greatest(total / 2, F.lit(0.0)))
+def split_words(text: Column) -> Column:
+    """The runs without white space; splitting at one plain character is much faster than at a pattern."""
+    for space in "\t\n\v\f\r":
+        text = F.replace(text, F.lit(space), F.lit(" "))
+    return F.array_remove(F.split(text, " "), "")
+
+
+def marks_of(text: Column) -> Column:
+    """``text`` without the small letters and spaces that make up most of it, for counting all other characters."""
+    return F.regexp_replace(text, "[a-z ]+", "")
+
+
+def class_counts(length: Column, words: Column, marks: Column) -> Column:
+    """Characters in each class and of white space."""
+    return F.array(*(count_of(marks, c) for c in CHARACTER_CLASSES), length - F.length(F.array_join(words, "")))
+
+
+def learn_references(docs: DataFrame, common: int = 40, least_words: int = 2000) -> dict[str, Reference]:
+    """The reference of every ``lang`` of ``docs``, from all words and characters of its texts.
+
+    Each has its ``common`` most frequent words, without regard to case.  Languages with fewer than ``least_words`` words have none.
+    """
+    known = docs.where("lang is not null and text is not null")
+    words = known.select("lang", F.explode(split_words(F.lower("text"))).alias("word"))
+    counts = words.groupBy("lang", "word").agg(F.count(F.lit(1)).alias("n"))
+    totals = {r.lang: r.n for r in counts.groupBy("lang").agg(F.sum("n").alias("n")).where(F.col("n") >= least_words).collect()}
+    first = Window.partitionBy("lang").orderBy(F.desc("n"), "word")
+    top = counts.withColumn("_rank", F.row_number().over(first)).where(F.col("_rank") <= common).collect()
+    classes = range(len(CHARACTER_CLASSES) + 1)
+    found = known.select("lang", F.length("text").alias("length"), marks_of(F.col("text")).alias("marks"), split_words(F.col("text")).alias("words"))
+    found = found.select("lang", "length", class_counts(F.col("length"), F.col("words"), F.col("marks")).alias("c"))
+    sizes = found.groupBy("lang").agg(F.sum("length").alias("length"), *(F.sum(F.col("c")[i]).alias(f"c{i}") for i in classes)).collect()
+    return {r.lang: Reference({t.word: t.n / totals[r.lang] for t in top if t.lang == r.lang},
+                              [r[f"c{i}"] / r.length for i in classes])
+            for r in sorted(sizes, key=lambda r: r.lang) if r.lang in totals}
+
+
+def divergence(p: Column, q: float | Column) -> Column:
+    """What one share of a document and of a reference add to their Jensen-Shannon divergence, in bits."""
+    q = F.lit(q) if isinstance(q, float) else q
+    return (F.when(p > 0, p * F.log2(2 * p / (p + q))).otherwise(0.0) + F.when(q > 0, q * F.log2(2 * q / (p + q))).otherwise(0.0)) / 2
 
 
-def measure_quality(docs: DataFrame, common_words: dict[str, list[str]] = COMMON_WORDS,
-                    prose_characters: dict[str, list[float]] = PROSE_CHARACTERS) -> DataFrame:
+def distance(total: Column, shares: int, size: Column) -> Column:
+    """The distance for a divergence, less what chance gives a text of this size that has so many shares."""
+    return F.sqrt(F.greatest(total - (shares - 1) / (8 * math.log(2)) / F.greatest(size, F.lit(1)), F.lit(0.0)))
+
+
+def word_distance(runs: Column, n_words: Column, listed: list[str], reference: Reference) -> Column:
+    """Distance of the shares of a language's common words and of all others.
+
+    ``runs`` has the place in ``listed`` and the number of each common word of the document.
+    """
+    shares = [reference.words.get(w, 0.0) for w in listed]
+    expected = F.array(*map(F.lit, shares))
+
+    def add(found: Column, run: Column) -> Column:
+        p, q = run["n"] / n_words, F.get(expected, run["at"])
+        return F.when(q > 0, F.struct((found["d"] + divergence(p, q) - q / 2).alias("d"), (found["p"] + p).alias("p"))).otherwise(found)
+
+    # Words that the document lacks add half their share.
+    start = F.struct(F.lit(sum(shares) / 2).alias("d"), F.lit(0.0).alias("p"))
+    return F.aggregate(runs, start, add, lambda found: distance(
+        found["d"] + divergence(F.greatest(1 - found["p"], F.lit(0.0)), 1 - sum(shares)), len(reference.words) + 1, n_words))
+
+
+def common_word_runs(words: Column, listed: list[str]) -> Column:
+    """(at, n) of each of the ``listed`` words that occurs: its place in the list and its number."""
+    def of(found: Column) -> Column:
+        ends = F.filter(F.sequence(F.lit(1), F.size(found)), lambda i: ~F.get(found, i - 1).eqNullSafe(F.get(found, i)))
+        return let(ends, lambda e: F.transform(e, lambda end, i: F.struct(
+            (F.array_position(F.lit(listed), F.get(found, end - 1)).cast("int") - 1).alias("at"),
+            (end - F.coalesce(F.get(e, i - 1), F.lit(0))).alias("n"))))
+
+    found = F.array_sort(F.filter(F.transform(words, lambda w: F.lower(w)), lambda w: w.isin(listed)))
+    none = F.array().cast("array<struct<at: int, n: int>>")
+    return let(found, lambda f: F.when(F.size(f) > 0, of(f)).otherwise(none))
+
+
+def measure_quality(docs: DataFrame, references: dict[str, Reference]) -> DataFrame:
     """Add counts, distances and the verdicts ``base_failed`` and ``kept`` to ``docs``.
 
     Words are runs without white space.  ``base_failed``: fewer than 20 words, or over
-    30 % of them in repeated runs of eight.  ``kept``: not so, and, from 50 words on, no
+    30 % of them in repeated runs of eight.  ``kept``: not so, and, from 50 words on, neither
     histogram is too far from that of the nearest language.  Null texts have no words and fail.
-    Sound prose in a language without ``common_words`` is mostly too far from all and not kept,
-    so pass references for every language of ``docs``; the given ones are English, French, Spanish and German.
-    Columns of ``docs`` with the names of new ones are replaced.
+    Documents whose ``lang`` has no reference are not compared; those without ``lang`` are compared with all.
+    Columns of ``docs`` with the names of new ones, or with names that begin with ``_quality``, are replaced.
     """
     text = F.coalesce("text", F.lit(""))
     lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(WORD))
+    listed = sorted({w for r in references.values() for w in r.words})
     out = docs.withColumns({
-        "_words": F.array_remove(F.split(text, SPACE), ""), "_length": F.length(text),
-        "_classes": F.array(*(count_of(text, c) for c in CHARACTER_CLASSES)),
-        "n_symbols": count_of(text, r"[#*$%&|<>]+").cast("long"),
+        "_quality_words": split_words(text), "_quality_length": F.length(text), "_quality_marks": marks_of(text),
         "n_dup_lines": let(lines, lambda x: F.size(x) - F.size(F.array_distinct(x))).cast("long")})
-    listed = sorted({w for words in common_words.values() for w in words})
-    out = out.withColumns({
-        "n_words": F.size("_words").cast("long"), "word_chars": (F.col("_length") - F.col("_classes")[2]).cast("long"),
-        "n_repeat_words": words_in_repeated_windows(F.col("_words")),
-        "_common": F.filter(F.transform("_words", lambda w: F.lower(w)), one_of(listed))})
-    out = out.withColumn("_by_language", F.array(*(F.size(F.filter("_common", one_of(own)))
-                                                   for own in common_words.values())))
-    classes = [F.col("_classes")[i] / F.greatest("_length", F.lit(1)) for i in range(len(CHARACTER_CLASSES))]
-    classes.append(1 - sum(classes[1:], classes[0]))
-    common = [F.col("_by_language")[i] / F.greatest("n_words", F.lit(1)) for i in range(len(common_words))]
+    words, length, marks, classes = (F.col(f"_quality_{name}") for name in ("words", "length", "marks", "classes"))
     out = out.withColumns({
-        "character_distance": F.least(*(distance(classes, [*q, 1 - sum(q)]) for q in prose_characters.values())),
-        "word_distance": F.least(*(distance([c, 1 - c], [COMMON_SHARE, 1 - COMMON_SHARE]) for c in common))})
+        "_quality_classes": class_counts(length, words, marks), "n_symbols": count_of(marks, r"[#*$%&|<>]+").cast("long"),
+        "n_words": F.size(words).cast("long"), "word_chars": F.length(F.array_join(words, "")).cast("long"),
+        "n_repeat_words": words_in_repeated_windows(words),
+        "_quality_runs": common_word_runs(words, listed) if listed else F.lit(None)})
+    shares = [classes[i] / F.greatest(length, F.lit(1)) for i in range(len(CHARACTER_CLASSES) + 1)]
+    shares.append(1 - sum(shares[1:], shares[0]))
+
+    def character_distance(reference: Reference) -> Column:
+        expected = [*reference.characters, max(1 - sum(reference.characters), 0.0)]
+        return distance(sum((divergence(p, float(q)) for p, q in zip(shares, expected)), F.lit(0.0)), len(expected), length)
+
+    nearest = {
+        "character_distance": [character_distance(r) for r in references.values()],
+        "word_distance": [word_distance(F.col("_quality_runs"), F.greatest("n_words", F.lit(1)), listed, r) for r in references.values()]}
+    out = out.withColumns({name: F.array_min(F.array(*found)) if found else F.lit(None).cast("double") for name, found in nearest.items()})
     out = out.withColumn("base_failed", (F.col("n_words") < LEAST_WORDS) | (100 * F.col("n_repeat_words") > 30 * F.col("n_words")))
-    return out.withColumn("kept", ~F.col("base_failed") & (
-        (F.col("n_words") < LEAST_WORDS_TO_COMPARE)
-        | ((F.col("character_distance") <= FARTHEST_CHARACTERS) & (F.col("word_distance") <= FARTHEST_WORDS)))).drop(
-            "_words", "_length", "_classes", "_common", "_by_language")
+    has_lang = any(c.lower() == "lang" for c in docs.columns)
+    unknown = F.coalesce(~F.col("lang").isin(list(references)), F.lit(False)) if has_lang and references else F.lit(not references)
+    near = (F.col("character_distance") <= FARTHEST_CHARACTERS) & (F.col("word_distance") <= FARTHEST_WORDS)
+    return out.withColumn("kept", ~F.col("base_failed") & ((F.col("n_words") < LEAST_WORDS_TO_COMPARE) | unknown | near)).drop(
+        *(c for c in out.columns if c.startswith("_quality")))
 
 
-def sound_prose(docs: DataFrame, **references: dict) -> DataFrame:
-    """The measured documents that are kept; ``references`` are those of ``measure_quality``.
+def sound_prose(docs: DataFrame, references: dict[str, Reference]) -> DataFrame:
+    """The measured documents that are kept.
 
     The filter needs the row number, which keeps the optimizer from moving it below the
     measurements and computing these once more for each place where the verdict uses them.
     """
-    found = measure_quality(docs, **references).withColumn("_row", F.monotonically_increasing_id())
+    found = measure_quality(docs, references).withColumn("_row", F.monotonically_increasing_id())
     return found.where(F.col("kept") & (F.col("_row") >= 0)).drop("_row")
