@@ -26,8 +26,10 @@ def as_before(found: DataFrame, docs: DataFrame) -> DataFrame:
 
 
 def keep_sound_prose(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that are short, repetitive or unlike prose."""
-    return as_before(quality_rules.sound_prose(unnamed(docs)), docs)
+    """Drop documents that are short, repetitive or unlike what else there is in their language."""
+    own = [f"_c{i}" for i, c in enumerate(docs.columns) if c.lower() == "lang"]
+    found = unnamed(docs).withColumn("lang", F.col(own[0]) if own else F.lit(None).cast("string"))
+    return as_before(quality_rules.sound_prose(found, quality_rules.learn_references(found)), docs)
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
