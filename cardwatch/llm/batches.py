@@ -29,12 +29,13 @@ def slices(batch: pa.RecordBatch, column: str, limit: int = SLICE_BYTES) -> Iter
 
 def with_text_columns(docs: DataFrame, fields: StructType,
                       start: Callable[[], Callable[..., list]], column: str = "text",
-                      more: tuple[str, ...] = ()) -> DataFrame:
+                      more: tuple[str, ...] = (), limit: int = SLICE_BYTES) -> DataFrame:
     """Append ``fields``, computed from the texts, to all columns of ``docs``.
 
     ``start`` runs once in each task and returns the function that maps a column
     of texts (nulls included), and the columns ``more``, to one list or array for each
     field.  A column of ``docs`` that has the name of a new one (in any case) is replaced.
+    At most ``limit`` bytes of the column are handled at once, unless one text has more.
     """
     new = {f.name.lower() for f in fields}
     kept = [f for f in docs.schema if f.name.lower() not in new]
@@ -46,7 +47,7 @@ def with_text_columns(docs: DataFrame, fields: StructType,
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         work = start()
         for batch in batches:
-            for part in slices(batch, source):
+            for part in slices(batch, source, limit):
                 made = work(part.column(source), *map(part.column, more))
                 arrays = [x if isinstance(x, pa.Array) else pa.array(x, t) for x, t in zip(made, types)]
                 yield pa.RecordBatch.from_arrays([*(part.column(n) for n in names), *arrays],

@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from .batches import with_text_columns
+from .batches import SLICE_BYTES, with_text_columns
 from .words import BASE, U, mix, split_words
 
 SAMPLES = 128
@@ -88,7 +88,7 @@ def add_fingerprints(docs: DataFrame, columns: dict[str, str] | None = None) ->
     first, *more = columns
     fields = StructType([StructField(name, StringType()) for name in columns.values()])
     return with_text_columns(docs, fields, lambda: fingerprint_texts,
-                             column=first, more=tuple(more))
+                             column=first, more=tuple(more), limit=SLICE_BYTES // (2 * len(columns)))
 
 
 def likeness(a: str | Column, b: str | Column) -> Column:
