@@ -35,9 +35,9 @@ def file_by_day(spark: SparkSession, source: str, path: str, checkpoint: str) ->
     return spark.read.schema(schema).parquet(path) if is_stored(spark, path) else spark.createDataFrame([], schema)
 
 
-def days_after(filed: DataFrame, batch: int) -> set:
-    """Days with rows filed after a batch.  There are few, and only the names of folders tell them."""
-    return {r.day for r in filed.where(F.col("batch") > batch).select("day").distinct().collect() if r.day}
+def filed_places(filed: DataFrame) -> list[tuple]:
+    """(batch, day) of all rows filed so far.  There are few, and only the names of folders tell them."""
+    return [(r.batch, r.day) for r in filed.select("batch", "day").distinct().collect()]
 
 
 def summarise_days(filed: list[DataFrame], days: set) -> DataFrame:
@@ -54,9 +54,10 @@ def refresh_daily_summary(spark: SparkSession, sources: dict[str, str], base: st
     run = last_run(ledger)
     done = {r.table_name: r.last_batch for r in ledger.where(F.col("run_number") == run).collect()}
     filed = {name: file_by_day(spark, sources[name], f"{base}/{name}", f"{base}/checkpoints/{name}") for name in INPUTS}
-    touched = set().union(*(days_after(rows, done.get(name, -1)) for name, rows in filed.items()))
+    places = {name: filed_places(rows) for name, rows in filed.items()}
+    touched = {day for name, own in places.items() for batch, day in own if batch > done.get(name, -1) and day}
     if touched:
         write_parts(summarise_days([*filed.values()], touched), f"{base}/daily_summary", run + 1, "transaction_date")
-        last = [(name, rows.agg(F.max("batch")).first()[0]) for name, rows in filed.items()]
-        record_run(spark, f"{base}/refreshes", REFRESHES, run + 1, [(name, -1 if batch is None else batch) for name, batch in last])
+        record_run(spark, f"{base}/refreshes", REFRESHES, run + 1,
+                   [(name, max((batch for batch, _ in own), default=-1)) for name, own in places.items()])
     return read_parts(spark, f"{base}/daily_summary", "transaction_date").select(*DAILY_SUMMARY_COLUMNS).orderBy("transaction_date")
