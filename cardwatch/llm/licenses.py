@@ -4,6 +4,7 @@ Paragraphs end at blank lines; their wrapped lines are joined, and each sentence
 by a logistic regression on single words and pairs.  It is trained here on the notices below,
 on the same ones without the licence's name, which are ``unknown``, and on ordinary sentences.
 How likely a family must be to be named is calibrated on notices that training doesn't see.
+A named family counts only if the sentence is also close to one of its notices.
 """
 
 from __future__ import annotations
@@ -34,6 +35,8 @@ NOTICES = {
     "proprietary": ["Copyright 2020 The Authors. All rights reserved.", "All rights reserved.", "This software is proprietary and confidential.",
                     "Unauthorized copying of this file is strictly prohibited."],
 }
+#: Share of the words of a family's notice that a sentence must have.
+CLOSE = 0.5
 #: Words that name a licence.  Without them a notice may be of any other one.
 NAMES = set("apache bsd cc cc0 by sa nc creative commons attribution gnu gpl gplv2 gplv3 lgpl agpl general lesser mit mozilla mpl".split())
 #: Other notices, on which the least probability of a named family is calibrated.
@@ -138,7 +141,9 @@ def fit(seed: int = 5, copies: int = 60, rounds: int = 300) -> NoticeModel:
 
 
 def scored(sentence: Column, model: NoticeModel) -> Column:
-    """The sentence's most likely family and its probability."""
+    """The sentence's most likely family, its probability, and how close the sentence is to a notice of that family."""
+    templates = F.array(*(F.lit([sorted(set(words_of(n))) for n in NOTICES[f]]) if f in NOTICES else F.array().cast("array<array<string>>")
+                          for f in model.families))
     weights = F.map_from_arrays(F.lit([*model.weights]), F.lit([*model.weights.values()]))
 
     def of(words: Column) -> Column:
@@ -147,18 +152,22 @@ def scored(sentence: Column, model: NoticeModel) -> Column:
         hits = F.filter(F.transform(F.array_distinct(F.concat(words, pairs)), lambda g: F.element_at(weights, g)), lambda w: w.isNotNull())
         sums = F.aggregate(hits, F.lit(model.bias), lambda a, w: F.zip_with(a, w, lambda x, y: x + y))
         chances = F.transform(F.array(sums), lambda z: F.transform(z, lambda v: F.exp(v - F.array_max(z))))[0]
-        return F.transform(F.array(chances), lambda p: F.struct(
-            F.lit(model.families)[F.array_position(p, F.array_max(p)).cast("int") - 1].alias("family"),
-            (F.array_max(p) / F.aggregate(p, F.lit(0.0), lambda a, v: a + v)).alias("probability")))[0]
+        best = F.transform(F.array(chances), lambda p: F.struct(
+            (F.array_position(p, F.array_max(p)).cast("int") - 1).alias("at"),
+            (F.array_max(p) / F.aggregate(p, F.lit(0.0), lambda a, v: a + v)).alias("probability")))
+        return F.transform(best, lambda b: F.struct(
+            F.get(F.lit(model.families), b["at"]).alias("family"), b["probability"].alias("probability"),
+            F.coalesce(F.array_max(F.transform(F.get(templates, b["at"]), lambda t: F.size(F.array_intersect(t, words)) / F.size(t))),
+                       F.lit(0.0)).alias("closeness")))[0]
 
     return F.transform(F.array(F.regexp_extract_all(F.replace(F.lower(sentence), F.lit("licenc"), F.lit("licens")), F.lit(WORD), F.lit(0))), of)[0]
 
 
 def find_notices(docs: DataFrame, model: NoticeModel) -> DataFrame:
-    """Add ``notices``: sentence, family and probability of each licence notice in the text.
+    """Add ``notices``: sentence, family, probability and closeness of each licence notice in the text.
 
     Sentences may run over several lines of a paragraph, with comment marks before each.
-    A notice has the family ``unknown`` if it names none or the model isn't sure enough;
+    A notice has the family ``unknown`` if it names none, the model isn't sure enough or no notice of the family is close;
     ordinary sentences are left out.  Null and empty texts have no notices.
     """
     joined = F.transform(F.split("text", r"\n[\s#*/;-]*\n"), lambda p: F.regexp_replace(p, r"\s*\n[\s#*/;-]*", " "))
@@ -167,7 +176,7 @@ def find_notices(docs: DataFrame, model: NoticeModel) -> DataFrame:
     found = F.transform(sentences, lambda s: F.struct(s.alias("sentence"), scored(s, model).alias("is")))
     named = F.transform(F.filter(found, lambda x: x["is"]["family"] != NONE), lambda x: F.struct(
         x["sentence"].alias("sentence"),
-        F.when(x["is"]["probability"] >= model.sure, x["is"]["family"]).otherwise(UNKNOWN).alias("family"),
-        x["is"]["probability"].alias("probability")))
+        F.when((x["is"]["probability"] >= model.sure) & (x["is"]["closeness"] >= CLOSE), x["is"]["family"]).otherwise(UNKNOWN).alias("family"),
+        x["is"]["probability"].alias("probability"), x["is"]["closeness"].alias("closeness")))
     return docs.withColumn("notices", F.when(F.col("text").rlike(CUE), named).otherwise(F.array().cast(
-        "array<struct<sentence:string,family:string,probability:double>>")))
+        "array<struct<sentence:string,family:string,probability:double,closeness:double>>")))
