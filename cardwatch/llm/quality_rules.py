@@ -82,18 +82,17 @@ def learn_references(docs: DataFrame, common: int = 40, least_words: int = 2000)
     Each has its ``common`` most frequent words, without regard to case.  Languages with fewer than ``least_words`` words have none.
     """
     known = docs.where("lang is not null and text is not null")
-    words = known.select("lang", F.explode(split_words(F.lower("text"))).alias("word"))
-    counts = words.groupBy("lang", "word").agg(F.count(F.lit(1)).alias("n"))
-    totals = {r.lang: r.n for r in counts.groupBy("lang").agg(F.sum("n").alias("n")).where(F.col("n") >= least_words).collect()}
-    first = Window.partitionBy("lang").orderBy(F.desc("n"), "word")
-    top = counts.withColumn("_rank", F.row_number().over(first)).where(F.col("_rank") <= common).collect()
     classes = range(len(CHARACTER_CLASSES) + 1)
     found = known.select("lang", F.length("text").alias("length"), marks_of(F.col("text")).alias("marks"), split_words(F.col("text")).alias("words"))
-    found = found.select("lang", "length", class_counts(F.col("length"), F.col("words"), F.col("marks")).alias("c"))
-    sizes = found.groupBy("lang").agg(F.sum("length").alias("length"), *(F.sum(F.col("c")[i]).alias(f"c{i}") for i in classes)).collect()
-    return {r.lang: Reference({t.word: t.n / totals[r.lang] for t in top if t.lang == r.lang},
-                              [r[f"c{i}"] / r.length for i in classes])
-            for r in sorted(sizes, key=lambda r: r.lang) if r.lang in totals}
+    found = found.select("lang", "length", F.size("words").alias("n"), class_counts(F.col("length"), F.col("words"), F.col("marks")).alias("c"))
+    sizes = found.groupBy("lang").agg(F.sum("length").alias("length"), F.sum("n").alias("n"), *(F.sum(F.col("c")[i]).alias(f"c{i}") for i in classes))
+    sizes = {r.lang: r for r in sizes.where(F.col("n") >= least_words).collect()}
+    words = known.where(F.col("lang").isin([*sizes])).select("lang", F.explode(split_words(F.lower("text"))).alias("word"))
+    first = Window.partitionBy("lang").orderBy(F.desc("n"), "word")
+    top = (words.groupBy("lang", "word").agg(F.count(F.lit(1)).alias("n"))
+           .withColumn("_rank", F.row_number().over(first)).where(F.col("_rank") <= common).collect()) if sizes else []
+    return {lang: Reference({t.word: t.n / size.n for t in top if t.lang == lang}, [size[f"c{i}"] / size.length for i in classes])
+            for lang, size in sorted(sizes.items())}
 
 
 def divergence(p: Column, q: float | Column) -> Column:
