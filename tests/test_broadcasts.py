@@ -9,6 +9,7 @@ from tests import rows
 
 JOBS = [
     alert_jobs.high_value_alerts,
+    alert_jobs.watchlist_alerts,
 ]
 
 
