@@ -10,6 +10,7 @@ from tests import rows
 JOBS = [
     alert_jobs.high_value_alerts,
     alert_jobs.watchlist_alerts,
+    alert_jobs.watchlist_alerts_on_arrival,
     alert_jobs.watchlist_alerts_current_entries,
 ]
 
