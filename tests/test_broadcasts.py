@@ -12,6 +12,7 @@ JOBS = [
     alert_jobs.watchlist_alerts,
     alert_jobs.watchlist_alerts_on_arrival,
     alert_jobs.watchlist_alerts_current_entries,
+    alert_jobs.deduplicated_high_value_alerts,
 ]
 
 
