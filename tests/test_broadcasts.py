@@ -13,6 +13,7 @@ JOBS = [
     alert_jobs.watchlist_alerts_on_arrival,
     alert_jobs.watchlist_alerts_current_entries,
     alert_jobs.deduplicated_high_value_alerts,
+    alert_jobs.high_value_alerts_current_customers,
 ]
 
 
