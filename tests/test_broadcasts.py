@@ -4,7 +4,7 @@ import random
 
 import pytest
 
-from cardwatch.plans import alert_jobs
+from cardwatch.plans import alert_jobs, notify_jobs
 from tests import rows
 
 JOBS = [
@@ -14,6 +14,7 @@ JOBS = [
     alert_jobs.watchlist_alerts_current_entries,
     alert_jobs.deduplicated_high_value_alerts,
     alert_jobs.high_value_alerts_current_customers,
+    notify_jobs.high_value_alert_emails,
 ]
 
 
