@@ -15,6 +15,7 @@ JOBS = [
     alert_jobs.deduplicated_high_value_alerts,
     alert_jobs.high_value_alerts_current_customers,
     notify_jobs.high_value_alert_emails,
+    notify_jobs.watchlist_alert_emails,
 ]
 
 
