@@ -5,6 +5,7 @@ import random
 import pytest
 
 from cardwatch.plans import alert_jobs, notify_jobs
+from cardwatch.streaming import jobs as stream_jobs
 from tests import rows
 
 JOBS = [
@@ -16,6 +17,7 @@ JOBS = [
     alert_jobs.high_value_alerts_current_customers,
     notify_jobs.high_value_alert_emails,
     notify_jobs.watchlist_alert_emails,
+    stream_jobs.notification_outbox,
 ]
 
 
