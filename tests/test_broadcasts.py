@@ -18,6 +18,7 @@ JOBS = [
     notify_jobs.high_value_alert_emails,
     notify_jobs.watchlist_alert_emails,
     stream_jobs.notification_outbox,
+    stream_jobs.notification_delivery_report,
 ]
 
 
