@@ -4,7 +4,7 @@ import random
 
 import pytest
 
-from cardwatch.plans import alert_jobs, notify_jobs
+from cardwatch.plans import alert_jobs, notify_jobs, report_jobs
 from cardwatch.streaming import jobs as stream_jobs
 from tests import rows
 
@@ -19,6 +19,7 @@ JOBS = [
     notify_jobs.watchlist_alert_emails,
     stream_jobs.notification_outbox,
     stream_jobs.notification_delivery_report,
+    report_jobs.category_trends_approx,
 ]
 
 
