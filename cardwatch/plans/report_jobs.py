@@ -19,7 +19,9 @@ def _as_of(as_of: dt.date | str | None) -> Column | None:
 
 def _alerts(layers: Layers) -> tuple[DataFrame, DataFrame]:
     hv = alerts.high_value_alerts(layers.transactions, layers.customers, layers.clock)
-    wl = alerts.watchlist_alerts(layers.transactions, layers.watchlist, layers.customers, layers.clock)
+    # Reports need hardly more than the ids of customers.  Spark judges these few columns by their share of the
+    # compressed files, far below their size in memory, and would send all customers to every task through the driver.
+    wl = alerts.watchlist_alerts(layers.transactions, layers.watchlist, layers.customers.hint("merge"), layers.clock)
     return hv, wl
 
 

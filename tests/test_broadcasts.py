@@ -39,9 +39,8 @@ def tables(spark, tmp_path_factory):
     return str(root)
 
 
-@pytest.mark.parametrize("job", JOBS, ids=lambda j: j.__name__)
-def test_large_tables_are_not_broadcast(spark, tables, job):
-    settings = {"spark.sql.autoBroadcastJoinThreshold": "4k", "spark.sql.maxBroadcastTableSize": "3m"}
+def store_with(spark, tables, job, threshold, largest):
+    settings = {"spark.sql.autoBroadcastJoinThreshold": threshold, "spark.sql.maxBroadcastTableSize": largest}
     before = {key: spark.conf.get(key) for key in settings}
     try:
         for key, value in settings.items():
@@ -50,3 +49,14 @@ def test_large_tables_are_not_broadcast(spark, tables, job):
     finally:
         for key, value in before.items():
             spark.conf.set(key, value)
+
+
+@pytest.mark.parametrize("job", JOBS, ids=lambda j: j.__name__)
+def test_large_tables_are_not_broadcast(spark, tables, job):
+    store_with(spark, tables, job, "4k", "3m")
+
+
+@pytest.mark.parametrize("job", [report_jobs.category_trends_approx], ids=lambda j: j.__name__)
+def test_customers_are_not_broadcast_for_seeming_small(spark, tables, job):
+    """The ids alone are estimated below this threshold, though they take more; any broadcast fails."""
+    store_with(spark, tables, job, "40k", "1k")
