@@ -20,6 +20,7 @@ JOBS = [
     stream_jobs.notification_outbox,
     stream_jobs.notification_delivery_report,
     report_jobs.category_trends_approx,
+    report_jobs.fraud_trends_by_category,
 ]
 
 
@@ -56,7 +57,7 @@ def test_large_tables_are_not_broadcast(spark, tables, job):
     store_with(spark, tables, job, "4k", "3m")
 
 
-@pytest.mark.parametrize("job", [report_jobs.category_trends_approx], ids=lambda j: j.__name__)
+@pytest.mark.parametrize("job", [report_jobs.category_trends_approx, report_jobs.fraud_trends_by_category], ids=lambda j: j.__name__)
 def test_customers_are_not_broadcast_for_seeming_small(spark, tables, job):
     """The ids alone are estimated below this threshold, though they take more; any broadcast fails."""
     store_with(spark, tables, job, "40k", "1k")
